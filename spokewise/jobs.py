@@ -13,10 +13,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spokewise.functions.audit import stamp_audit_times as stamp_times
 from spokewise.operators import fines, fleet, histories as hist, integrity
-from spokewise.plans import report
+from spokewise.plans import catalog, load, report
 from spokewise.schema import BIKE_SOURCE_NAMES
-from spokewise.sources.tables import load_tables, read_table
+from spokewise.session import scratch_path
+from spokewise.sources.tables import append_rows, load_tables, read_path, read_table, write_snapshot
 
 RENTAL_TABLES = ("stations", "bike_status", "bikes", "payments", "histories")
 REPORT_TABLES = ("histories", "bikes", "bike_status", "stations", "payments")
@@ -225,3 +227,147 @@ def validate_history_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_bike_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = load_tables(spark, tables_dir, "bikes", "bike_status", "stations")
     return integrity.batch_violations(_bike_batch(spark, tables_dir), "bikes", t["bikes"], t)
+
+
+# ---------------------------------------------------------------- payment hierarchy
+
+def payment_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from spokewise.operators.hierarchy import payment_tree as walk
+    return walk(_payments(spark, tables_dir))
+
+
+def deep_fine_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from spokewise.operators.hierarchy import deep_fine_rollup as rollup
+    return rollup(_payments(spark, tables_dir))
+
+
+def find_payment_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from spokewise.operators.hierarchy import find_payment_cycles as cycles
+    return cycles(_payments(spark, tables_dir))
+
+
+def check_delete_blockers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from spokewise.operators.cascade import check_delete_blockers as blockers
+    t = load_tables(spark, tables_dir, "payment_deletes", "payments", "histories")
+    return blockers(t["payment_deletes"], t["payments"], t["histories"])
+
+
+def cascade_delete_payments(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Removes requested payment trees; the remaining payments are written as a new snapshot."""
+    from spokewise.operators.cascade import cascade_delete_payments as delete
+    t = load_tables(spark, tables_dir, "payment_deletes", "payments", "histories")
+    target = target_dir or scratch_path(spark, "cascade-delete-payments")
+    return delete(t["payment_deletes"], t["payments"], t["histories"], target_dir=target)
+
+
+def cascade_rekey(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Renumbers stations everywhere at once; new stations, bikes and histories are written."""
+    from spokewise.operators.cascade import rekey_stations
+    t = load_tables(spark, tables_dir, "station_rekeys", "stations", "bikes", "histories")
+    target = target_dir or scratch_path(spark, "cascade-rekey")
+    changes = rekey_stations(t["station_rekeys"], t["stations"], t["bikes"], t["histories"], target_dir=target)
+    return changes.checkpoint(eager=True)
+
+
+def rekey_payments(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Renumbers payments everywhere at once; new payments and histories are written."""
+    from spokewise.operators.cascade import rekey_payments as rekey
+    t = load_tables(spark, tables_dir, "payment_rekeys", "payments", "histories")
+    target = target_dir or scratch_path(spark, "rekey-payments")
+    changes = rekey(t["payment_rekeys"], t["payments"], t["histories"], target_dir=target)
+    return changes.checkpoint(eager=True)
+
+
+# ---------------------------------------------------------------- dimensions and catalog
+
+def append_statuses(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Adds requested status labels; accepted rows are appended, rejected names reported."""
+    t = load_tables(spark, tables_dir, "new_names", "bike_status")
+    accepted, rejected = catalog.append_statuses(t["new_names"], t["bike_status"])
+    accepted = accepted.checkpoint(eager=True)
+    target = target_dir or scratch_path(spark, "append-statuses")
+    write_snapshot(t["bike_status"], f"{target}/bike_status.parquet")
+    append_rows(accepted.select("id", "name"), f"{target}/bike_status.parquet")
+    write_snapshot(rejected, f"{target}/rejected_statuses.parquet")
+    return accepted
+
+
+def append_stations(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Adds requested stations with generated ids and no location."""
+    t = load_tables(spark, tables_dir, "new_names", "stations")
+    added = catalog.append_stations(t["new_names"], t["stations"]).checkpoint(eager=True)
+    target = target_dir or scratch_path(spark, "append-stations")
+    write_snapshot(t["stations"], f"{target}/stations.parquet")
+    append_rows(added.select("id", "name", "location"), f"{target}/stations.parquet")
+    return added
+
+
+def seed_statuses(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
+    """The status table with the standard labels added once."""
+    seeded = catalog.seed_statuses(read_table(spark, tables_dir, "bike_status")).checkpoint(eager=True)
+    target = target_dir or scratch_path(spark, "seed-statuses")
+    write_snapshot(seeded, f"{target}/bike_status.parquet")
+    return seeded
+
+
+def delete_statuses(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Deletes the standard labels no bike or rental uses; writes the remaining statuses."""
+    t = load_tables(spark, tables_dir, "bike_status", "bikes", "histories")
+    outcome = catalog.delete_statuses(t["bike_status"], t["bikes"], t["histories"]).checkpoint(eager=True)
+    target = target_dir or scratch_path(spark, "delete-statuses")
+    write_snapshot(catalog.remaining_statuses(t["bike_status"], outcome), f"{target}/bike_status.parquet")
+    return outcome
+
+
+def drop_tables(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
+    """Creates the five rental tables in a fresh database from the stored rows, then drops them."""
+    import uuid
+    database = f"rental_{uuid.uuid4().hex[:10]}"
+    where = location or scratch_path(spark, "rental-db")
+    catalog.create_tables(spark, database, where, _rental_tables(spark, tables_dir))
+    steps = catalog.drop_tables(spark, database)
+    spark.sql(f"DROP DATABASE IF EXISTS `{database}`")
+    return steps
+
+
+# ---------------------------------------------------------------- loads
+
+LOAD_TIME = dt.datetime(2027, 1, 1)
+
+
+def stamp_audit_times(spark: SparkSession, tables_dir: str, now: dt.datetime = LOAD_TIME) -> DataFrame:
+    batch = read_table(spark, tables_dir, "history_batch")
+    return stamp_times(batch, now).select("batch_id", "id", "created_at", "updated_at")
+
+
+def ingest_histories(spark: SparkSession, tables_dir: str, now: dt.datetime = LOAD_TIME,
+                     target_dir: str | None = None) -> DataFrame:
+    """Loads arriving rental files; accepted rows are appended to a new histories part folder."""
+    t = load_tables(spark, tables_dir, *RENTAL_TABLES)
+    target = target_dir or scratch_path(spark, "ingest-histories")
+    out = load.ingest_histories(read_table(spark, tables_dir, "history_batch"), t["histories"], t["bikes"],
+                                t["bike_status"], t["stations"], t["payments"], now,
+                                target_path=f"{target}/histories.parquet",
+                                violations_path=f"{target}/violations.parquet")
+    return out.checkpoint(eager=True)
+
+
+def ingest_bikes(spark: SparkSession, tables_dir: str, now: dt.datetime = LOAD_TIME,
+                 target_dir: str | None = None) -> DataFrame:
+    """Loads arriving bike files mapped from the source's names; accepted rows are appended."""
+    t = load_tables(spark, tables_dir, "bikes", "bike_status", "stations")
+    target = target_dir or scratch_path(spark, "ingest-bikes")
+    out = load.ingest_bikes(_bike_batch(spark, tables_dir), t["bikes"], t["bike_status"], t["stations"], now,
+                            target_path=f"{target}/bikes.parquet",
+                            violations_path=f"{target}/violations.parquet")
+    return out.checkpoint(eager=True)
+
+
+def merge_histories(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Upserts arriving rental files and writes the merged rental table as a new snapshot."""
+    t = load_tables(spark, tables_dir, *RENTAL_TABLES)
+    target = target_dir or scratch_path(spark, "merge-histories")
+    merged = load.merge_histories(read_table(spark, tables_dir, "history_batch"), t["histories"], t["bikes"],
+                                  t["bike_status"], t["stations"], t["payments"])
+    path = write_snapshot(merged, f"{target}/histories.parquet")
+    return read_path(spark, "histories", path)
