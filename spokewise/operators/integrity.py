@@ -52,16 +52,31 @@ def row_rule_violations(df: DataFrame, *, id_col: str, required: tuple[str, ...]
 
 
 def present_keys(keys: DataFrame, key_col: str, parent: DataFrame, parent_col: str = "id") -> DataFrame:
-    """The distinct non-NULL values of ``keys[key_col]`` that equal some parent key exactly."""
+    """Non-NULL values of ``keys[key_col]`` that equal some parent key exactly.
+
+    The keys are made distinct first, so when they are few Spark broadcasts them
+    and streams the parent without shuffling it.  A key may appear more than once
+    in the result if the parent repeats it; callers only semi- or anti-join it.
+    """
     k = keys.select(F.col(key_col).alias("__key")).where(F.col("__key").isNotNull()).distinct()
     p = parent.select(F.col(parent_col).alias("__key"))
-    return k.join(p, "__key", "inner").distinct().withColumnRenamed("__key", key_col)
+    return k.join(p, "__key", "inner").withColumnRenamed("__key", key_col)
 
 
-def orphans(child: DataFrame, column: str, parent: DataFrame, parent_col: str = "id") -> DataFrame:
-    """Rows of ``child`` whose non-NULL ``column`` names no parent row."""
-    found = present_keys(child, column, parent, parent_col)
-    return child.where(F.col(column).isNotNull()).join(found, column, "left_anti")
+def orphans(child: DataFrame, column: str, parent: DataFrame, parent_col: str = "id",
+            few_keys: bool = False) -> DataFrame:
+    """Rows of ``child`` whose non-NULL ``column`` names no parent row.
+
+    ``few_keys`` suits a small child (an arriving batch) checked against a large
+    parent: the child's distinct keys are looked up in the parent first.  Else a
+    plain anti-join runs, which Spark broadcasts for a small parent and turns
+    into one sort-merge join when both sides are large.
+    """
+    present = child.where(F.col(column).isNotNull())
+    if few_keys:
+        return present.join(present_keys(child, column, parent, parent_col), column, "left_anti")
+    p = parent.select(F.col(parent_col).alias(column)).where(F.col(column).isNotNull())
+    return present.join(p, column, "left_anti")
 
 
 # ---------------------------------------------------------------- stored tables
@@ -156,7 +171,7 @@ def batch_violations(batch: DataFrame, table: str, stored: DataFrame,
              .select("batch_id", "rule", "column_name", "row_id")]
     for fk in TABLES_FKS[table]:
         bad = orphans(rows.select("batch_id", "id", fk.column), fk.column, parents[fk.parent],
-                      fk.parent_column)
+                      fk.parent_column, few_keys=True)
         parts.append(bad.select("batch_id", F.lit("foreign_key").alias("rule"),
                                 F.lit(fk.column).alias("column_name"), F.col("id").alias("row_id")))
     parts.append(repeated_ids(rows).select("batch_id", F.lit("repeated").alias("rule"),
