@@ -32,3 +32,11 @@ def stamp_audit_times(df: DataFrame, now: dt.datetime | str) -> DataFrame:
     """Fill NULL created and updated times with ``now``; other values stay."""
     stamp = F.lit(as_timestamp(now)).cast("timestamp_ntz")
     return df.withColumns({c: F.coalesce(F.col(c), stamp) for c in AUDIT_COLUMNS})
+
+
+# Reference SQL (DuckDB) for stamping the arriving rentals with the standard load time.
+STAMP_AUDIT_TIMES_SQL = """
+SELECT batch_id, id, coalesce(created_at, TIMESTAMP '2027-01-01 00:00:00') AS created_at,
+       coalesce(updated_at, TIMESTAMP '2027-01-01 00:00:00') AS updated_at
+FROM history_batch
+"""

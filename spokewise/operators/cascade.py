@@ -167,3 +167,41 @@ blocked AS (
 SELECT DISTINCT member AS payment_id FROM closure
 WHERE request NOT IN (SELECT request FROM blocked)
 """
+
+CASCADE_REKEY_SQL = """
+WITH m AS (SELECT old_id, new_id FROM station_rekeys),
+rejected AS (
+  SELECT 1 AS x FROM m GROUP BY old_id HAVING count(*) > 1
+  UNION ALL
+  SELECT 1 FROM (SELECT coalesce(m.new_id, s.id) AS nid FROM stations s LEFT JOIN m ON m.old_id = s.id)
+  GROUP BY nid HAVING count(*) > 1
+),
+applied AS (SELECT * FROM m WHERE old_id IN (SELECT id FROM stations) AND NOT EXISTS (SELECT 1 FROM rejected))
+SELECT 'stations' AS table_name, CAST(s.id AS VARCHAR) AS row_id, s.id AS old_station_id, a.new_id AS new_station_id
+FROM stations s JOIN applied a ON a.old_id = s.id WHERE a.new_id <> s.id
+UNION ALL
+SELECT 'bikes', b.id, b.station_id, a.new_id FROM bikes b JOIN applied a ON a.old_id = b.station_id
+WHERE a.new_id <> b.station_id
+UNION ALL
+SELECT 'histories', h.id, h.station_id, a.new_id FROM histories h JOIN applied a ON a.old_id = h.station_id
+WHERE a.new_id <> h.station_id
+"""
+
+REKEY_PAYMENTS_SQL = """
+WITH m AS (SELECT old_id, new_id FROM payment_rekeys),
+rejected AS (
+  SELECT 1 AS x FROM m GROUP BY old_id HAVING count(*) > 1
+  UNION ALL
+  SELECT 1 FROM (SELECT coalesce(m.new_id, p.id) AS nid FROM payments p LEFT JOIN m ON m.old_id = p.id)
+  GROUP BY nid HAVING count(*) > 1
+),
+applied AS (SELECT * FROM m WHERE old_id IN (SELECT id FROM payments) AND NOT EXISTS (SELECT 1 FROM rejected))
+SELECT 'payments' AS table_name, 'id' AS column_name, p.id AS row_id, p.id AS old_value, a.new_id AS new_value
+FROM payments p JOIN applied a ON a.old_id = p.id WHERE a.new_id <> p.id
+UNION ALL
+SELECT 'payments', 'parent_id', p.id, p.parent_id, a.new_id FROM payments p JOIN applied a ON a.old_id = p.parent_id
+WHERE a.new_id <> p.parent_id
+UNION ALL
+SELECT 'histories', 'payment_id', h.id, h.payment_id, a.new_id FROM histories h
+JOIN applied a ON a.old_id = h.payment_id WHERE a.new_id <> h.payment_id
+"""

@@ -18,3 +18,13 @@ def project_bike_source(df: DataFrame, names: dict[str, str]) -> DataFrame:
     if missing:
         raise ValueError(f"no source column for {missing}")
     return df.select(*[F.col(by_target[f.name]).cast(f.dataType).alias(f.name) for f in BIKE_BATCH.fields])
+
+
+# Reference SQL (DuckDB): the bike source rows under the bike table's names.
+PROJECT_ENTITY_SQL = """
+SELECT BatchId AS batch_id, Id AS id, KeyBarcode AS key_barcode, ReferenceId AS reference_id,
+       LicensePlate AS license_plate, LotNo AS lot_no, Remark AS remark, Detail AS detail,
+       ArrivalDate AS arrival_date, CreatedAt AS created_at, UpdatedAt AS updated_at,
+       StatusId AS status_id, StationId AS station_id
+FROM bike_batch
+"""

@@ -261,3 +261,96 @@ UNION
 SELECT 'histories', 'payment_id', id, payment_id
 FROM histories WHERE payment_id IS NOT NULL AND payment_id NOT IN (SELECT id FROM payments WHERE id IS NOT NULL)
 """
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Written row by row from the declared rules, independently of the plans above.
+
+def _length_sql() -> str:
+    parts = []
+    for name, rules in TABLES.items():
+        for c in rules.text_columns:
+            parts.append(f"SELECT '{name}' AS table_name, '{c}' AS column_name, "
+                         f"CAST({rules.key} AS VARCHAR) AS row_id, CAST(length({c}) AS BIGINT) AS length "
+                         f"FROM {name} WHERE length({c}) > {TEXT_LIMIT}")
+    return "\nUNION\n".join(parts)
+
+
+def _audit_sql() -> str:
+    parts = []
+    for name, rules in TABLES.items():
+        k = rules.key
+        parts.append(f"SELECT '{name}', 'primary_key', '{k}', (SELECT count(*) FROM {name} WHERE {k} IS NULL "
+                     f"OR {k} IN (SELECT {k} FROM {name} GROUP BY {k} HAVING count(*) > 1))")
+        for c in rules.required:
+            parts.append(f"SELECT '{name}', 'required', '{c}', (SELECT count(*) FROM {name} WHERE {c} IS NULL)")
+        for c in rules.text_columns:
+            parts.append(f"SELECT '{name}', 'length', '{c}', "
+                         f"(SELECT count(*) FROM {name} WHERE length({c}) > {TEXT_LIMIT})")
+    parts.append("SELECT 'bike_status', 'unique_name', 'name', (SELECT count(*) FROM bike_status WHERE lower(name) "
+                 "IN (SELECT lower(name) FROM bike_status GROUP BY lower(name) HAVING count(*) > 1))")
+    for fk in FOREIGN_KEYS:
+        parts.append(f"SELECT '{fk.table}', 'foreign_key', '{fk.column}', (SELECT count(*) FROM {fk.table} "
+                     f"WHERE {fk.column} IS NOT NULL AND {fk.column} NOT IN "
+                     f"(SELECT {fk.parent_column} FROM {fk.parent} WHERE {fk.parent_column} IS NOT NULL))")
+    body = "\nUNION ALL\n".join(parts)
+    return f"SELECT col0 AS table_name, col1 AS rule, col2 AS column_name, CAST(col3 AS BIGINT) AS violations " \
+           f"FROM ({body}) AS t(col0, col1, col2, col3)"
+
+
+def _batch_sql(source: str, required: tuple[str, ...], text: tuple[str, ...],
+               fks: tuple[ForeignKey, ...], stored: str) -> str:
+    rows = f"(SELECT DISTINCT * FROM {source})"
+    parts = [f"SELECT batch_id, 'required' AS rule, '{c}' AS column_name, id AS row_id FROM {rows} "
+             f"WHERE {c} IS NULL" for c in required]
+    parts += [f"SELECT batch_id, 'length', '{c}', id FROM {rows} WHERE length({c}) > {TEXT_LIMIT}" for c in text]
+    parts += [f"SELECT batch_id, 'foreign_key', '{fk.column}', id FROM {rows} WHERE {fk.column} IS NOT NULL "
+              f"AND {fk.column} NOT IN (SELECT id FROM {fk.parent} WHERE id IS NOT NULL)" for fk in fks]
+    parts.append(f"SELECT batch_id, 'repeated', 'id', id FROM {rows} WHERE id IS NOT NULL "
+                 f"GROUP BY batch_id, id HAVING count(*) > 1")
+    parts.append(f"SELECT batch_id, 'stored', 'id', id FROM {rows} WHERE id IN (SELECT id FROM {stored})")
+    return "\nUNION\n".join(parts)
+
+
+BIKE_BATCH_AS_BIKES_SQL = """(SELECT BatchId AS batch_id, Id AS id, KeyBarcode AS key_barcode,
+  ReferenceId AS reference_id, LicensePlate AS license_plate, LotNo AS lot_no, Remark AS remark,
+  Detail AS detail, ArrivalDate AS arrival_date, CreatedAt AS created_at, UpdatedAt AS updated_at,
+  StatusId AS status_id, StationId AS station_id FROM bike_batch)"""
+
+CHECK_LENGTHS_SQL = _length_sql()
+
+INTEGRITY_AUDIT_SQL = _audit_sql()
+
+VALIDATE_HISTORY_BATCH_SQL = _batch_sql("history_batch", TABLES["histories"].required,
+                                        TABLES["histories"].text_columns, TABLES_FKS["histories"], "histories")
+
+VALIDATE_BIKE_BATCH_SQL = _batch_sql(BIKE_BATCH_AS_BIKES_SQL, TABLES["bikes"].required,
+                                     TABLES["bikes"].text_columns, TABLES_FKS["bikes"], "bikes")
+
+CHECK_REQUIRED_SQL = "\nUNION\n".join(
+    [f"SELECT 'history_batch' AS table_name, batch_id, 'required' AS rule, '{c}' AS column_name, id AS row_id "
+     f"FROM history_batch WHERE {c} IS NULL" for c in TABLES["histories"].required]
+    + [f"SELECT 'bike_batch', batch_id, 'required', '{c}', id FROM {BIKE_BATCH_AS_BIKES_SQL} WHERE {c} IS NULL"
+       for c in TABLES["bikes"].required])
+
+CHECK_PRIMARY_KEYS_SQL = f"""
+SELECT 'history_batch' AS table_name, batch_id, 'repeated' AS rule, 'id' AS column_name, id AS row_id
+FROM (SELECT DISTINCT * FROM history_batch) WHERE id IS NOT NULL GROUP BY batch_id, id HAVING count(*) > 1
+UNION
+SELECT 'history_batch', batch_id, 'stored', 'id', id FROM history_batch WHERE id IN (SELECT id FROM histories)
+UNION
+SELECT 'bike_batch', batch_id, 'repeated', 'id', id
+FROM (SELECT DISTINCT * FROM {BIKE_BATCH_AS_BIKES_SQL}) WHERE id IS NOT NULL GROUP BY batch_id, id HAVING count(*) > 1
+UNION
+SELECT 'bike_batch', BatchId, 'stored', 'id', Id FROM bike_batch WHERE Id IN (SELECT id FROM bikes)
+"""
+
+CHECK_UNIQUE_NAMES_SQL = """
+WITH named AS (
+  SELECT 'bike_status' AS table_name, CAST(id AS VARCHAR) AS row_id, name FROM bike_status
+  UNION ALL
+  SELECT 'new_names', CAST(req_seq AS VARCHAR), name FROM new_names WHERE target = 'bike_status'
+)
+SELECT table_name, 'unique_name' AS rule, 'name' AS column_name, row_id, name FROM named
+WHERE lower(name) IN (SELECT lower(name) FROM named GROUP BY lower(name) HAVING count(*) > 1)
+"""

@@ -117,3 +117,39 @@ def drop_tables(spark: SparkSession, database: str) -> DataFrame:
             raise RuntimeError(f"table {database}.{name} still exists")
         steps.append((step, name))
     return spark.createDataFrame(steps, "step bigint, table_name string")
+
+
+# Reference SQL (DuckDB) for the dimension jobs on the standard requests.
+APPEND_STATUSES_SQL = """
+WITH req AS (SELECT req_seq, name FROM new_names WHERE target = 'bike_status'),
+fresh AS (SELECT * FROM req WHERE lower(name) NOT IN (SELECT lower(name) FROM bike_status)),
+firsts AS (SELECT * FROM fresh QUALIFY row_number() OVER (PARTITION BY lower(name) ORDER BY req_seq) = 1)
+SELECT req_seq, CAST((SELECT coalesce(max(id), 0) FROM bike_status) + row_number() OVER (ORDER BY req_seq)
+                     AS BIGINT) AS id, name
+FROM firsts
+"""
+
+APPEND_STATIONS_SQL = """
+SELECT req_seq, CAST((SELECT coalesce(max(id), 0) FROM stations) + row_number() OVER (ORDER BY req_seq)
+                     AS BIGINT) AS id, name, CAST(NULL AS VARCHAR) AS location
+FROM new_names WHERE target = 'stations'
+"""
+
+SEED_STATUSES_SQL = """
+WITH seeds(seq, name) AS (VALUES (1, 'Available'), (2, 'Borrowed'), (3, 'OutOfOrder')),
+missing AS (SELECT * FROM seeds WHERE lower(name) NOT IN (SELECT lower(name) FROM bike_status))
+SELECT id, name FROM bike_status
+UNION ALL
+SELECT CAST((SELECT coalesce(max(id), 0) FROM bike_status) + row_number() OVER (ORDER BY seq) AS BIGINT), name
+FROM missing
+"""
+
+DELETE_STATUSES_SQL = """
+WITH req(name) AS (VALUES ('Available'), ('Borrowed'), ('OutOfOrder')),
+matched AS (SELECT r.name, s.id AS status_id FROM req r LEFT JOIN bike_status s ON lower(s.name) = lower(r.name)),
+used AS (SELECT status_id, count(*) AS n FROM (SELECT status_id FROM bikes UNION ALL SELECT status_id FROM histories)
+         GROUP BY status_id)
+SELECT m.name, m.status_id, CAST(coalesce(u.n, 0) AS BIGINT) AS blockers,
+       (m.status_id IS NOT NULL AND coalesce(u.n, 0) = 0) AS deleted
+FROM matched m LEFT JOIN used u ON u.status_id = m.status_id
+"""

@@ -45,3 +45,7 @@ def append_rows(df: DataFrame, path: str) -> str:
     """Append rows to a table location as new part files."""
     df.write.mode("append").parquet(path)
     return path
+
+
+# Reference SQL (DuckDB): the stored rental table, every column as stored.
+SCAN_TABLE_SQL = "SELECT * FROM histories"

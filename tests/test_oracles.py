@@ -5,8 +5,10 @@ from __future__ import annotations
 import pytest
 
 from spokewise import jobs
-from spokewise.operators import cascade, fines, fleet, histories, integrity
-from spokewise.plans import report
+from spokewise.functions import audit
+from spokewise.operators import cascade, entity, fines, fleet, histories, integrity
+from spokewise.plans import catalog, report
+from spokewise.sources import tables
 from tests.helpers import duck_for, rows_of, sql_rows
 
 CASES = {
@@ -40,6 +42,22 @@ CASES = {
     "check_foreign_keys": (jobs.check_foreign_keys, integrity.CHECK_FOREIGN_KEYS_SQL),
     "check_delete_blockers": (jobs.check_delete_blockers, cascade.CHECK_DELETE_BLOCKERS_SQL),
     "cascade_delete_payments": (jobs.cascade_delete_payments, cascade.CASCADE_DELETE_PAYMENTS_SQL),
+    "cascade_rekey": (jobs.cascade_rekey, cascade.CASCADE_REKEY_SQL),
+    "rekey_payments": (jobs.rekey_payments, cascade.REKEY_PAYMENTS_SQL),
+    "check_lengths": (jobs.check_lengths, integrity.CHECK_LENGTHS_SQL),
+    "integrity_audit": (jobs.integrity_audit, integrity.INTEGRITY_AUDIT_SQL),
+    "validate_history_batch": (jobs.validate_history_batch, integrity.VALIDATE_HISTORY_BATCH_SQL),
+    "validate_bike_batch": (jobs.validate_bike_batch, integrity.VALIDATE_BIKE_BATCH_SQL),
+    "check_required": (jobs.check_required, integrity.CHECK_REQUIRED_SQL),
+    "check_primary_keys": (jobs.check_primary_keys, integrity.CHECK_PRIMARY_KEYS_SQL),
+    "check_unique_names": (jobs.check_unique_names, integrity.CHECK_UNIQUE_NAMES_SQL),
+    "append_statuses": (jobs.append_statuses, catalog.APPEND_STATUSES_SQL),
+    "append_stations": (jobs.append_stations, catalog.APPEND_STATIONS_SQL),
+    "seed_statuses": (jobs.seed_statuses, catalog.SEED_STATUSES_SQL),
+    "delete_statuses": (jobs.delete_statuses, catalog.DELETE_STATUSES_SQL),
+    "stamp_audit_times": (jobs.stamp_audit_times, audit.STAMP_AUDIT_TIMES_SQL),
+    "project_entity": (jobs.project_entity, entity.PROJECT_ENTITY_SQL),
+    "scan_table": (jobs.scan_table, tables.SCAN_TABLE_SQL),
 }
 
 
