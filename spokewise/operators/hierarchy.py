@@ -23,6 +23,7 @@ round, not the whole walk) and keeps plans small.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,7 +50,7 @@ def resolve_roots(links: DataFrame) -> tuple[DataFrame, DataFrame]:
     Returns ``(resolved, pending)``: resolved rows are (id, root, depth); pending
     rows (id) are the payments on or below a cycle, which reach no root.
     """
-    links = _checkpoint(links)
+    links = links.persist(StorageLevel.MEMORY_AND_DISK)
     resolved = [links.where(F.col("parent").isNull())
                 .select("id", F.col("id").alias("target"), F.lit(0).cast("bigint").alias("steps"))]
     pending = _checkpoint(links.where(F.col("parent").isNotNull())
@@ -166,7 +167,7 @@ def request_closures(requested: DataFrame, payments: DataFrame) -> DataFrame:
     kids = payments.where(F.col("parent_id").isNotNull()).select(
         F.col("parent_id").alias("member"), F.col("id").alias("child"))
     seen = [frontier]
-    while frontier.count():
+    while not frontier.isEmpty():
         everything = seen[0]
         for part in seen[1:]:
             everything = everything.unionByName(part)

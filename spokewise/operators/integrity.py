@@ -108,21 +108,21 @@ def integrity_audit(tables: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for name, rules in TABLES.items():
         df = tables[name]
-        # required and length counts: one aggregation pass over the table
-        aggs = [F.count_if(F.col(c).isNull()).alias(f"required|{c}") for c in rules.required]
-        aggs += [F.count_if(F.char_length(c) > TEXT_LIMIT).alias(f"length|{c}") for c in rules.text_columns]
-        counts = df.agg(*aggs)
-        stack = ", ".join(f"'{a.split('|')[0]}', '{a.split('|')[1]}', `{a}`"
-                          for a in counts.columns)
-        parts.append(counts.selectExpr(
-            f"stack({len(counts.columns)}, {stack}) AS (rule, column_name, violations)")
+        # one pass per table: rows per id (for the key rule) plus NULL and length
+        # failures, partially aggregated by id, then summed into one row
+        checks = {f"required|{c}": F.col(c).isNull() for c in rules.required}
+        checks.update({f"length|{c}": F.char_length(c) > TEXT_LIMIT for c in rules.text_columns})
+        per_id = df.groupBy(rules.key).agg(F.count(F.lit(1)).alias("__n"),
+                                           *[F.count_if(cond).alias(a) for a, cond in checks.items()])
+        totals = per_id.agg(
+            F.coalesce(F.sum(F.when(F.col(rules.key).isNull() | (F.col("__n") > 1), F.col("__n"))),
+                       F.lit(0)).alias(f"primary_key|{rules.key}"),
+            *[F.coalesce(F.sum(a), F.lit(0)).alias(a) for a in checks])
+        stack = ", ".join(f"'{a.split('|')[0]}', '{a.split('|')[1]}', CAST(`{a}` AS BIGINT)"
+                          for a in totals.columns)
+        parts.append(totals.selectExpr(
+            f"stack({len(totals.columns)}, {stack}) AS (rule, column_name, violations)")
             .select(F.lit(name).alias("table_name"), "rule", "column_name", "violations"))
-        # primary key: NULL ids plus ids shared by more than one row
-        ids = df.groupBy(rules.key).count()
-        pk = ids.agg(F.coalesce(F.sum(F.when(F.col(rules.key).isNull() | (F.col("count") > 1),
-                                              F.col("count"))), F.lit(0)).alias("violations"))
-        parts.append(pk.select(F.lit(name).alias("table_name"), F.lit("primary_key").alias("rule"),
-                               F.lit(rules.key).alias("column_name"), "violations"))
     names = tables["bike_status"].groupBy(F.lower("name").alias("n")).count()
     un = names.agg(F.coalesce(F.sum(F.when(F.col("n").isNotNull() & (F.col("count") > 1),
                                            F.col("count"))), F.lit(0)).alias("violations"))

@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,10 +37,16 @@ REPORT_SCHEMA = "batch_id bigint, accepted boolean, rows_added bigint"
 
 
 def _ckpt(df: DataFrame) -> DataFrame:
+    """Cut the lineage of a loop round: write it to the shared checkpoint folder."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
+def _keep(df: DataFrame) -> DataFrame:
+    """Keep a result that several later steps read (recomputed from files if lost)."""
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def decide_files(files: DataFrame, rejected: DataFrame, ids: DataFrame) -> DataFrame:
     """(batch_id, accepted) for every file, applying files in ascending order.
 
@@ -50,8 +57,8 @@ def decide_files(files: DataFrame, rejected: DataFrame, ids: DataFrame) -> DataF
     """
     rejected = rejected.select("batch_id").distinct()
     shared = (ids.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("id"))
-    incidence = _ckpt(ids.join(shared, "id", "left_semi").select("batch_id", "id"))
-    status = _ckpt(files.select("batch_id").distinct()
+    incidence = _keep(ids.join(shared, "id", "left_semi").select("batch_id", "id"))
+    status = _keep(files.select("batch_id").distinct()
                    .join(rejected.withColumn("__bad", F.lit(True)), "batch_id", "left")
                    .join(incidence.select("batch_id").distinct().withColumn("__shared", F.lit(True)),
                          "batch_id", "left")
@@ -82,11 +89,11 @@ def decide_files(files: DataFrame, rejected: DataFrame, ids: DataFrame) -> DataF
 def _load(batch: DataFrame, table: str, stored: DataFrame, parents: dict[str, DataFrame],
           now: dt.datetime, target_path: str | None, violations_path: str | None,
           table_label: str) -> DataFrame:
-    rows = _ckpt(batch.distinct())
-    violations = _ckpt(batch_violations(rows, table, stored, parents))
+    rows = _keep(batch.distinct())
+    violations = _keep(batch_violations(rows, table, stored, parents))
     files = rows.select("batch_id").distinct()
     ids = rows.where(F.col("id").isNotNull()).select("batch_id", "id").distinct()
-    decisions = _ckpt(decide_files(files, violations.select("batch_id"), ids))
+    decisions = _keep(decide_files(files, violations.select("batch_id"), ids))
     accepted = rows.join(decisions.where("accepted").select("batch_id"), "batch_id", "left_semi")
     to_add = stamp_audit_times(accepted, now).select(*[f.name for f in TABLES[table].schema.fields])
     if target_path:
@@ -104,10 +111,13 @@ def _load(batch: DataFrame, table: str, stored: DataFrame, parents: dict[str, Da
          .select(F.lit(table_label).alias("table_name"), "batch_id", "rule", "column_name", "row_id")
          .write.mode("errorifexists").parquet(violations_path))
     counts = accepted.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n"))
-    return (decisions.join(counts, "batch_id", "left")
-            .select("batch_id", "accepted",
-                    F.when(F.col("accepted"), F.coalesce("n", F.lit(0))).otherwise(F.lit(0))
-                    .cast("bigint").alias("rows_added")))
+    report = _ckpt(decisions.join(counts, "batch_id", "left")
+                   .select("batch_id", "accepted",
+                           F.when(F.col("accepted"), F.coalesce("n", F.lit(0))).otherwise(F.lit(0))
+                           .cast("bigint").alias("rows_added")))
+    for kept in (decisions, violations, rows):
+        kept.unpersist()
+    return report
 
 
 def ingest_histories(batch: DataFrame, histories: DataFrame, bikes: DataFrame, bike_status: DataFrame,
@@ -145,7 +155,7 @@ def merge_histories(batch: DataFrame, histories: DataFrame, bikes: DataFrame, bi
     """
     parents = {"bikes": bikes, "bike_status": bike_status, "stations": stations, "payments": payments}
     columns = [f.name for f in TABLES["histories"].schema.fields]
-    rows = _ckpt(batch.distinct())
+    rows = _keep(batch.distinct())
     bad = (batch_violations(rows, "histories", histories, parents)
            .where(F.col("rule") != "stored").select("batch_id").distinct())
     versions = rows.join(bad, "batch_id", "left_anti")

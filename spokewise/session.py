@@ -23,6 +23,10 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+    # Broadcast only sides measured under 1 MB (the status and station dimensions,
+    # small request tables); everything larger is shuffled.  Small broadcasts stay
+    # cheap however many executors receive them.
+    "spark.sql.autoBroadcastJoinThreshold": "1048576",
 }
 
 
