@@ -113,7 +113,7 @@ def drop_tables(spark: SparkSession, database: str) -> DataFrame:
     steps = []
     for step, name in enumerate(DROP_ORDER, start=1):
         spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
-        if spark.catalog.tableExists(name, database):
+        if spark.catalog.tableExists(f"{database}.{name}"):
             raise RuntimeError(f"table {database}.{name} still exists")
         steps.append((step, name))
     return spark.createDataFrame(steps, "step bigint, table_name string")
