@@ -371,3 +371,8 @@ def merge_histories(spark: SparkSession, tables_dir: str, target_dir: str | None
                                   t["bike_status"], t["stations"], t["payments"])
     path = write_snapshot(merged, f"{target}/histories.parquet")
     return read_path(spark, "histories", path)
+
+
+def nest_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every rental with its bike, status, fine and station as nested, possibly NULL, structs."""
+    return report.nest_history(**_report_tables(spark, tables_dir))

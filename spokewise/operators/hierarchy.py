@@ -164,8 +164,11 @@ def request_closures(requested: DataFrame, payments: DataFrame) -> DataFrame:
     start = requested.select("request").where(F.col("request").isNotNull()).distinct()
     frontier = _checkpoint(start.join(ids, "request", "left_semi")
                            .select("request", F.col("request").alias("member")))
-    kids = payments.where(F.col("parent_id").isNotNull()).select(
-        F.col("parent_id").alias("member"), F.col("id").alias("child"))
+    # the child index is hash-partitioned on the parent key once and kept, so each
+    # round shuffles only the (small) frontier, never the payment table again
+    kids = (payments.where(F.col("parent_id").isNotNull())
+            .select(F.col("parent_id").alias("member"), F.col("id").alias("child"))
+            .repartition("member").persist(StorageLevel.MEMORY_AND_DISK))
     seen = [frontier]
     while not frontier.isEmpty():
         everything = seen[0]
@@ -176,6 +179,7 @@ def request_closures(requested: DataFrame, payments: DataFrame) -> DataFrame:
                 .join(everything, ["request", "member"], "left_anti"))
         frontier = _checkpoint(step)
         seen.append(frontier)
+    kids.unpersist()
     out = seen[0]
     for part in seen[1:]:
         out = out.unionByName(part)

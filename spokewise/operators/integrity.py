@@ -138,6 +138,30 @@ def integrity_audit(tables: dict[str, DataFrame]) -> DataFrame:
                                     F.col("violations").cast("bigint").alias("violations"))
 
 
+def restrict_blockers(tables: dict[str, DataFrame], parent: str, keys: DataFrame,
+                      key_col: str = "id") -> DataFrame:
+    """Rows that still reference parent keys about to be deleted.
+
+    Every declared reference into ``parent`` restricts deletes except the
+    payments' own parent link, which cascades.  ``keys`` holds the parent ids to
+    delete in ``key_col``; the result is (table_name, column_name, row_id, value),
+    one row per blocking child row.  The keys are few next to the child tables,
+    so Spark broadcasts them and streams each child table once.
+    """
+    wanted = keys.select(F.col(key_col).alias("__key")).where(F.col("__key").isNotNull()).distinct()
+    parts = []
+    for fk in FOREIGN_KEYS:
+        if fk.parent != parent or fk.table == fk.parent:
+            continue
+        child = tables[fk.table].select(F.col("id").alias("__row"), F.col(fk.column).alias("__key"))
+        parts.append(child.join(wanted, "__key", "left_semi").select(
+            F.lit(fk.table).alias("table_name"), F.lit(fk.column).alias("column_name"),
+            F.col("__row").cast("string").alias("row_id"), F.col("__key").cast("string").alias("value")))
+    if not parts:
+        raise ValueError(f"nothing references {parent}")
+    return _union_all(parts)
+
+
 # ---------------------------------------------------------------- status names
 
 def check_unique_names(bike_status: DataFrame, new_names: DataFrame) -> DataFrame:

@@ -171,3 +171,37 @@ def merge_histories(batch: DataFrame, histories: DataFrame, bikes: DataFrame, bi
                .agg(F.max_by(F.struct(*[F.col(c) for c in columns if c != "id"]), rank).alias("w"))
                .select("id", *[F.col(f"w.{c}").alias(c) for c in columns if c != "id"]))
     return untouched.unionByName(winners.select(*columns))
+
+
+def _append_one(rows: DataFrame, table: str, stored: DataFrame, parents: dict[str, DataFrame],
+                now: dt.datetime, target_path: str | None) -> tuple[DataFrame, DataFrame]:
+    one = rows.withColumn("batch_id", F.lit(0).cast("bigint"))
+    violations = _keep(batch_violations(one, table, stored, parents).drop("batch_id"))
+    if not violations.isEmpty():
+        return rows.select("id").limit(0), violations
+    added = stamp_audit_times(one.distinct(), now).select(*[f.name for f in TABLES[table].schema.fields])
+    if target_path:
+        append_rows(added, target_path)
+    return added.select("id"), violations
+
+
+def append_bikes(new_bikes: DataFrame, bikes: DataFrame, bike_status: DataFrame, stations: DataFrame,
+                 now: dt.datetime, target_path: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Add bikes with caller-supplied ids, all or none; returns (added ids, violations).
+
+    The rows are checked as one set against every rule (keys, required columns,
+    lengths, references); any violation adds nothing.  Missing audit times get ``now``.
+    """
+    return _append_one(new_bikes, "bikes", bikes, {"bike_status": bike_status, "stations": stations},
+                       now, target_path)
+
+
+def append_histories(new_rentals: DataFrame, histories: DataFrame, bikes: DataFrame,
+                     bike_status: DataFrame, stations: DataFrame, payments: DataFrame,
+                     now: dt.datetime, target_path: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Add rentals with caller-supplied ids, all or none; returns (added ids, violations).
+
+    The bike's own status is left as it is.
+    """
+    parents = {"bikes": bikes, "bike_status": bike_status, "stations": stations, "payments": payments}
+    return _append_one(new_rentals, "histories", histories, parents, now, target_path)

@@ -124,3 +124,28 @@ PAGE_HISTORIES_SQL = f"""
 SELECT * FROM ({HISTORY_REPORT_SQL}) r
 ORDER BY history_id LIMIT 50 OFFSET 100
 """
+
+
+def nest_history(histories: DataFrame, bikes: DataFrame, bike_status: DataFrame, stations: DataFrame,
+                 payments: DataFrame) -> DataFrame:
+    """Each rental with its optional sides as nested structs: bike, status, station, fine.
+
+    A side is a NULL struct when the rental's key is NULL or matches nothing, so a
+    caller can tell "no bike" from "a bike whose lot is NULL".  The fine side holds
+    the payment's total (own fines plus direct children's) and is NULL when the
+    payment is missing or has no child.
+    """
+    b = bikes.select(F.col("id").alias("__bike_key"),
+                     F.struct(*[F.col(c) for c in bikes.columns]).alias("bike"))
+    s = bike_status.select(F.col("id").alias("__status_key"), F.struct("id", "name").alias("status"))
+    st = stations.select(F.col("id").alias("__station_key"),
+                         F.struct("id", "name", "location").alias("station"))
+    totals = fine_totals(payments).select(F.col("payment_id").alias("__fine_key"),
+                                          F.struct("payment_id", "total_fine").alias("fine"))
+    h = histories.select(F.struct(*[F.col(c) for c in histories.columns]).alias("history"),
+                         F.col("id").alias("__id"), "bike_id", "status_id", "station_id", "payment_id")
+    joined = (h.join(st, h.station_id == st.__station_key, "left")
+              .join(s, h.status_id == s.__status_key, "left")
+              .join(b, h.bike_id == b.__bike_key, "left"))
+    joined = left_join_nullable(joined, totals, "payment_id", "__fine_key", spread_by="__id")
+    return joined.select("history", "bike", "status", "fine", "station")

@@ -137,3 +137,43 @@ def test_cascade_delete(spark, g):
     blockers = cascade.check_delete_blockers(req, g["payments"], g["histories"]).collect()
     assert sorted((r.blocked_payment_id, r.history_id) for r in blockers) == [("p1", "h1"), ("p2", "h5")]
     assert cascade.cascade_delete_payments(req, g["payments"], g["histories"]).count() == 0
+
+
+def test_nest_history_keeps_missing_sides_apart(g):
+    rows = {r.history.id: r for r in report.nest_history(**g).collect()}
+    assert rows["h4"].station is None and rows["h4"].bike.id == "b1"
+    assert rows["h5"].bike.lot_no is None and rows["h5"].bike.id == "b4"
+    assert rows["h2"].fine is None and rows["h1"].fine.total_fine == 175
+    assert rows["h3"].fine is None and rows["h4"].fine.total_fine == 0
+
+
+def test_restrict_blockers_on_station_delete(spark, g):
+    keys = spark.createDataFrame([(2,)], "id bigint")
+    got = integrity.restrict_blockers(g, "stations", keys).collect()
+    assert sorted((r.table_name, r.row_id) for r in got) == [("bikes", "b2"), ("histories", "h2"),
+                                                            ("histories", "h5")]
+
+
+def test_append_bikes_all_or_nothing(spark, g):
+    from spokewise.plans import load
+    from spokewise.schema import BIKES
+    t0 = dt.datetime(2024, 1, 1)
+    ok = spark.createDataFrame([("b9", None, None, None, "LOT-Z1", None, None, t0, None, None, 1, 3)], BIKES)
+    ids, bad = load.append_bikes(ok, g["bikes"], g["bike_status"], g["stations"], dt.datetime(2027, 1, 1))
+    assert [r.id for r in ids.collect()] == ["b9"] and bad.count() == 0
+    no_station = spark.createDataFrame([("b8", None, None, None, None, None, None, t0, None, None, 1, None),
+                                        ("b1", None, None, None, None, None, None, t0, None, None, 1, 1)], BIKES)
+    ids, bad = load.append_bikes(no_station, g["bikes"], g["bike_status"], g["stations"], dt.datetime(2027, 1, 1))
+    assert ids.count() == 0
+    assert sorted((r.rule, r.row_id) for r in bad.collect()) == [("required", "b8"), ("stored", "b1")]
+
+
+def test_append_history_with_unknown_bike_is_refused(spark, g):
+    from spokewise.plans import load
+    from spokewise.schema import HISTORIES
+    t0 = dt.datetime(2024, 1, 1)
+    row = spark.createDataFrame([("h9", "s1", None, t0, None, t0, t0, 1, 1, "zz", None)], HISTORIES)
+    ids, bad = load.append_histories(row, g["histories"], g["bikes"], g["bike_status"], g["stations"],
+                                     g["payments"], dt.datetime(2027, 1, 1))
+    assert ids.count() == 0
+    assert [(r.rule, r.column_name) for r in bad.collect()] == [("foreign_key", "bike_id")]
