@@ -68,9 +68,16 @@ def child_fines(payments: DataFrame) -> DataFrame:
     return sums.join(existing, "payment_id", "left_semi")
 
 
-def _rollup(payments: DataFrame, how: str) -> DataFrame:
-    own = payments.select(F.col("id").alias("payment_id"), "overtime_fine", "defect_fine")
-    sums = child_sums(payments).withColumnRenamed("parent_id", "payment_id")
+def _rollup(payments: DataFrame, how: str, only: DataFrame | None = None) -> DataFrame:
+    own_rows, kid_rows = payments, payments
+    if only is not None:
+        # restrict both sides to the wanted payments with semi-joins against the
+        # (small) key set, so the payment table is scanned but never shuffled
+        keys = only.select(F.col("payment_id").alias("__key")).where(F.col("__key").isNotNull()).distinct()
+        own_rows = payments.join(keys, payments["id"] == keys["__key"], "left_semi")
+        kid_rows = payments.join(keys, payments["parent_id"] == keys["__key"], "left_semi")
+    own = own_rows.select(F.col("id").alias("payment_id"), "overtime_fine", "defect_fine")
+    sums = child_sums(kid_rows).withColumnRenamed("parent_id", "payment_id")
     joined = own.join(sums, "payment_id", how)
     return joined.select(
         "payment_id",
@@ -93,9 +100,13 @@ def fine_rollup_with_childless(payments: DataFrame) -> DataFrame:
     return _rollup(payments, "left")
 
 
-def fine_totals(payments: DataFrame) -> DataFrame:
-    """One total (both own fines plus both children's sums) per payment with children."""
-    r = fine_rollup(payments)
+def fine_totals(payments: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    """One total (both own fines plus both children's sums) per payment with children.
+
+    ``only`` (a DataFrame with a ``payment_id`` column) limits the work to those
+    payments, for callers that need a few totals out of a large table.
+    """
+    r = _rollup(payments, "inner", only)
     return r.select("payment_id", (F.col("overtime_fine") + F.col("defect_fine")).alias("total_fine"))
 
 

@@ -24,6 +24,7 @@ from spokewise.functions.paging import check_page, take_page
 from spokewise.functions.patterns import like
 from spokewise.operators.fines import fine_totals
 from spokewise.operators.joins import left_join_nullable
+from spokewise.session import checkpoint_root
 
 REPORT_COLUMNS = ("history_id", "student_id", "borrow_date", "return_date", "bike_id", "lot_no",
                   "license_plate", "status_name", "station_name", "payment_id", "total_fine")
@@ -68,12 +69,48 @@ def search_histories(histories: DataFrame, bikes: DataFrame, bike_status: DataFr
                      return_from: dt.datetime | None = None, return_to: dt.datetime | None = None,
                      case_sensitive: bool = False, page: int = 1,
                      page_size: int | None = None) -> DataFrame:
-    """Rental search: the filtered report, optionally one 1-based page by history id."""
+    """Rental search: the filtered report, optionally one 1-based page by history id.
+
+    A page is cut before the joins that cannot change which rows qualify: only the
+    return-date bounds and the lot and station patterns decide membership, and the
+    status, bike, station and fine sides never add or drop a rental.  So the plan
+    filters rentals (joining the pattern-filtered, small dimensions), takes the
+    page as a top-k, keeps those at most ``page_size`` rows, and only then joins
+    the remaining sides, computing fine totals for the page's payments alone.
+    """
     check_page(page, page_size)
-    report = history_report(histories, bikes, bike_status, stations, payments,
-                            lot_no=lot_no, station=station, return_from=return_from,
-                            return_to=return_to, case_sensitive=case_sensitive)
-    return take_page(report, "history_id", page, page_size)
+    if page_size is None:
+        report = history_report(histories, bikes, bike_status, stations, payments,
+                                lot_no=lot_no, station=station, return_from=return_from,
+                                return_to=return_to, case_sensitive=case_sensitive)
+        return take_page(report, "history_id", page, page_size)
+
+    h = histories.select(F.col("id").alias("history_id"), "student_id", "borrow_date",
+                         "return_date", "bike_id", "status_id", "station_id", "payment_id")
+    if return_from is not None:
+        h = h.where(F.col("return_date") >= F.lit(return_from).cast("timestamp_ntz"))
+    if return_to is not None:
+        h = h.where(F.col("return_date") <= F.lit(return_to).cast("timestamp_ntz"))
+    b = bikes.select(F.col("id").alias("bike_id"), "lot_no", "license_plate")
+    st = stations.select(F.col("id").alias("station_id"), F.col("name").alias("station_name"))
+    if station is not None:
+        h = h.join(st.where(like("station_name", station, case_sensitive)), "station_id", "inner")
+    if lot_no is not None:
+        h = h.join(b.where(like("lot_no", lot_no, case_sensitive)), "bike_id", "inner")
+    rows = take_page(h, "history_id", page, page_size)
+    checkpoint_root(rows.sparkSession)
+    rows = rows.checkpoint(eager=True)
+
+    if station is None:
+        rows = rows.join(st, "station_id", "left")
+    if lot_no is None:
+        rows = rows.join(b, "bike_id", "left")
+    s = bike_status.select(F.col("id").alias("status_id"), F.col("name").alias("status_name"))
+    rows = rows.join(s, "status_id", "left")
+    totals = fine_totals(payments, only=rows.select("payment_id")).withColumnRenamed(
+        "payment_id", "fine_payment_id")
+    rows = rows.join(totals, rows["payment_id"] == totals["fine_payment_id"], "left")
+    return rows.select(*REPORT_COLUMNS).orderBy("history_id")
 
 
 # Reference SQL (DuckDB) for the report.  It joins first and groups the payment

@@ -56,13 +56,13 @@ def make_batch_loader(stored: dict[str, DataFrame], target: str, report: str, no
         try:
             known = stored["histories"].select("id").unionByName(
                 _loaded_parts(spark, target, epoch).select("id"))
-            # one small action: each file in this micro-batch, its row count and its verdict
+            # one small action: each file in this micro-batch, its row count and whether it passed
             bad_files = (batch_violations(rows, "histories", known, stored).select("batch_id").distinct()
                          .withColumn("bad", F.lit(True)))
-            verdicts = (rows.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n"))
+            outcomes = (rows.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n"))
                         .join(bad_files, "batch_id", "left").collect())
-            sizes = {r.batch_id: r.n for r in verdicts}
-            bad = {r.batch_id for r in verdicts if r.bad}
+            sizes = {r.batch_id: r.n for r in outcomes}
+            bad = {r.batch_id for r in outcomes if r.bad}
             good = sorted(set(sizes) - bad)
             accepted = rows.where(F.col("batch_id").isin(good))
             (stamp_audit_times(accepted, stamp).select(*columns)
