@@ -17,14 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.operators.hierarchy import delete_blockers, removable_payments, request_closures
+from spokewise.operators.integrity import present_keys
 from spokewise.operators.joins import left_join_nullable
 from spokewise.sources.tables import write_snapshot
 
 
 def _applied_mapping(mapping: DataFrame, parent: DataFrame) -> DataFrame:
     """Mapping rows whose old id names an existing parent row (others are ignored)."""
-    ids = parent.select(F.col("id").alias("old_id"))
-    return mapping.join(ids, "old_id", "left_semi").select("old_id", "new_id")
+    found = present_keys(mapping, "old_id", parent, "id")
+    return mapping.join(found, "old_id", "left_semi").select("old_id", "new_id")
 
 
 def mapping_problems(mapping: DataFrame, parent: DataFrame) -> DataFrame:
@@ -32,17 +33,18 @@ def mapping_problems(mapping: DataFrame, parent: DataFrame) -> DataFrame:
 
     After the mapping, the ids are the unmapped parent ids plus the applied new
     ids.  A clash is either two applied rows with the same new id, or an applied
-    new id equal to a parent id that is not itself remapped.  Only the mapping
-    is grouped; the parent table is touched by two semi-joins.
+    new id equal to a parent id that is not itself remapped.  Only the mapping is
+    grouped; the parent table is only probed with the mapping's few distinct keys,
+    so it is scanned but never shuffled.
     """
     repeated = (mapping.groupBy("old_id").count().where(F.col("count") > 1)
                 .select(F.lit("repeated_old_id").alias("problem"), F.col("old_id").cast("string").alias("id")))
     applied = _applied_mapping(mapping, parent)
     twice = (applied.groupBy("new_id").count().where(F.col("count") > 1)
              .select(F.lit("duplicate_new_id").alias("problem"), F.col("new_id").cast("string").alias("id")))
-    kept_ids = parent.select("id").join(applied.select(F.col("old_id").alias("id")), "id", "left_anti")
-    taken = (applied.select(F.col("new_id").alias("id")).join(kept_ids, "id", "left_semi")
-             .select(F.lit("new_id_in_use").alias("problem"), F.col("id").cast("string").alias("id")))
+    in_use = present_keys(applied, "new_id", parent, "id")
+    taken = (in_use.join(applied.select(F.col("old_id").alias("new_id")), "new_id", "left_anti")
+             .select(F.lit("new_id_in_use").alias("problem"), F.col("new_id").cast("string").alias("id")))
     return repeated.unionByName(twice).unionByName(taken)
 
 
