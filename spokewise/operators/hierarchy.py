@@ -65,6 +65,10 @@ def resolve_roots(links: DataFrame) -> tuple[DataFrame, DataFrame]:
                  .unionByName(pending.withColumn("__resolved", F.lit(False))))
         look = state.select(F.col("id").alias("target"), F.col("__resolved").alias("t_resolved"),
                             F.col("target").alias("t_target"), F.col("steps").alias("t_steps"))
+        # after the first rounds few payments are pending: cut the lookup table down
+        # to their targets first (a broadcast semi-join when small) instead of
+        # shuffling the whole state every round
+        look = look.join(pending.select("target").distinct(), "target", "left_semi")
         moved = _checkpoint(pending.join(look, "target", "inner")
                             .select("id", "t_resolved", F.col("t_target").alias("target"),
                                     (F.col("steps") + F.col("t_steps")).alias("steps")))
