@@ -206,3 +206,55 @@ def removable_payments(closures: DataFrame, histories: DataFrame) -> DataFrame:
     blocked = delete_blockers(closures, histories).select("request").distinct()
     return (closures.join(blocked, "request", "left_anti")
             .select(F.col("member").alias("payment_id")).distinct())
+
+
+# Reference SQL (DuckDB): the same walks written as recursive queries that carry the
+# path walked so far, so a loop stops when it would revisit a payment.
+_LINKS_SQL = """
+links AS (
+  SELECT p.id, CASE WHEN q.id IS NOT NULL THEN p.parent_id END AS parent
+  FROM payments p LEFT JOIN payments q ON q.id = p.parent_id
+),
+walk(start, node, steps, path) AS (
+  SELECT id, id, 0, [id] FROM links
+  UNION ALL
+  SELECT w.start, l.parent, w.steps + 1, list_append(w.path, l.parent)
+  FROM walk w JOIN links l ON l.id = w.node
+  WHERE l.parent IS NOT NULL AND NOT list_contains(w.path, l.parent)
+),
+tree AS (
+  SELECT k.id AS payment_id, e.node AS root_id, CAST(e.steps AS BIGINT) AS depth
+  FROM links k LEFT JOIN (
+    SELECT w.start, w.node, w.steps FROM walk w JOIN links l ON l.id = w.node WHERE l.parent IS NULL
+  ) e ON e.start = k.id
+)
+"""
+
+PAYMENT_TREE_SQL = f"WITH RECURSIVE {_LINKS_SQL} SELECT payment_id, root_id, depth FROM tree"
+
+DEEP_FINE_ROLLUP_SQL = f"""
+WITH RECURSIVE {_LINKS_SQL}
+SELECT t.root_id,
+       CAST(sum(coalesce(p.overtime_fine, 0)) AS BIGINT) AS overtime_fine,
+       CAST(sum(coalesce(p.defect_fine, 0)) AS BIGINT) AS defect_fine,
+       CAST(sum(coalesce(p.overtime_fine, 0)) + sum(coalesce(p.defect_fine, 0)) AS BIGINT) AS total_fine,
+       count(*) AS payments
+FROM tree t JOIN payments p ON p.id = t.payment_id
+WHERE t.root_id IS NOT NULL
+GROUP BY t.root_id
+"""
+
+FIND_PAYMENT_CYCLES_SQL = """
+WITH RECURSIVE links AS (
+  SELECT p.id, CASE WHEN q.id IS NOT NULL THEN p.parent_id END AS parent
+  FROM payments p LEFT JOIN payments q ON q.id = p.parent_id
+),
+walk(start, node, steps, path) AS (
+  SELECT id, parent, 1, [parent] FROM links WHERE parent IS NOT NULL
+  UNION ALL
+  SELECT w.start, l.parent, w.steps + 1, list_append(w.path, l.parent)
+  FROM walk w JOIN links l ON l.id = w.node
+  WHERE w.node <> w.start AND l.parent IS NOT NULL AND NOT list_contains(w.path, l.parent)
+)
+SELECT start AS payment_id, CAST(min(steps) AS BIGINT) AS cycle_size FROM walk WHERE node = start GROUP BY start
+"""
