@@ -88,7 +88,7 @@ def decide_files(files: DataFrame, rejected: DataFrame, ids: DataFrame) -> DataF
 
 def _load(batch: DataFrame, table: str, stored: DataFrame, parents: dict[str, DataFrame],
           now: dt.datetime, target_path: str | None, violations_path: str | None,
-          table_label: str) -> DataFrame:
+          table_label: str, mode: str = "append") -> DataFrame:
     rows = _keep(batch.distinct())
     violations = _keep(batch_violations(rows, table, stored, parents))
     files = rows.select("batch_id").distinct()
@@ -97,7 +97,7 @@ def _load(batch: DataFrame, table: str, stored: DataFrame, parents: dict[str, Da
     accepted = rows.join(decisions.where("accepted").select("batch_id"), "batch_id", "left_semi")
     to_add = stamp_audit_times(accepted, now).select(*[f.name for f in TABLES[table].schema.fields])
     if target_path:
-        append_rows(to_add, target_path)
+        to_add.write.mode(mode).parquet(target_path)
     if violations_path:
         # ids of files rejected only because an earlier accepted file loaded them
         loaded = (ids.join(decisions.where("accepted").select("batch_id"), "batch_id", "left_semi")
@@ -109,7 +109,7 @@ def _load(batch: DataFrame, table: str, stored: DataFrame, parents: dict[str, Da
                         F.col("id").alias("row_id")).distinct())
         (violations.unionByName(late.select(*violations.columns))
          .select(F.lit(table_label).alias("table_name"), "batch_id", "rule", "column_name", "row_id")
-         .write.mode("errorifexists").parquet(violations_path))
+         .write.mode("errorifexists" if mode == "append" else mode).parquet(violations_path))
     counts = accepted.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n"))
     report = _ckpt(decisions.join(counts, "batch_id", "left")
                    .select("batch_id", "accepted",
@@ -122,16 +122,19 @@ def _load(batch: DataFrame, table: str, stored: DataFrame, parents: dict[str, Da
 
 def ingest_histories(batch: DataFrame, histories: DataFrame, bikes: DataFrame, bike_status: DataFrame,
                      stations: DataFrame, payments: DataFrame, now: dt.datetime,
-                     target_path: str | None = None, violations_path: str | None = None) -> DataFrame:
+                     target_path: str | None = None, violations_path: str | None = None,
+                     mode: str = "append") -> DataFrame:
     """Load arriving rental files: validate each whole, stamp audit times, append the passing ones.
 
     Returns one row per file: (batch_id, accepted, rows_added).  Accepted rows are
-    appended to ``target_path``; violations (table, rule, column, row id) go to
-    ``violations_path``.  Bikes are not touched.
+    written to ``target_path`` (appended, or with ``mode="overwrite"`` replacing a
+    folder of their own); violations (table, rule, column, row id) go to
+    ``violations_path``.  ``histories`` only needs the stored ``id`` column.  Bikes
+    are not touched.
     """
     parents = {"bikes": bikes, "bike_status": bike_status, "stations": stations, "payments": payments}
     return _load(batch, "histories", histories, parents, now, target_path, violations_path,
-                 "history_batch")
+                 "history_batch", mode)
 
 
 def ingest_bikes(batch: DataFrame, bikes: DataFrame, bike_status: DataFrame, stations: DataFrame,

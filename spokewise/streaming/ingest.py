@@ -1,9 +1,10 @@
 """The rental load as a resumable Structured Streaming query.
 
 Arriving rental files land in a folder, one Parquet file per delivery.  A
-file-source stream reads them one file per micro-batch
-(``maxFilesPerTrigger=1``), oldest first by arrival (modification) time, with
-the declared schema, and ``foreachBatch`` validates and loads each file whole:
+file-source stream reads them a few files per micro-batch
+(``maxFilesPerTrigger``), oldest first by arrival (modification) time, with the
+declared schema, and ``foreachBatch`` validates and loads each file whole, the
+files of a micro-batch in batch_id order:
 
 * exact copies inside the file count once;
 * the file is rejected on any rule violation: required columns, text length,
@@ -29,8 +30,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spokewise.functions.audit import as_timestamp, stamp_audit_times
-from spokewise.operators.integrity import batch_violations
+from spokewise.functions.audit import as_timestamp
+from spokewise.plans.load import ingest_histories
 from spokewise.schema import HISTORIES, HISTORY_BATCH
 
 REPORT_SCHEMA = "batch_id bigint, accepted boolean, rows_added bigint, epoch bigint"
@@ -46,47 +47,37 @@ def _loaded_parts(spark: SparkSession, target: str, epoch: int) -> DataFrame:
 
 
 def make_batch_loader(stored: dict[str, DataFrame], target: str, report: str, now: dt.datetime):
-    """The ``foreachBatch`` function that validates and loads one arriving file."""
+    """The ``foreachBatch`` function that validates and loads the files of one micro-batch.
+
+    The files are decided together, in batch_id order, by the same set-based
+    loader as the batch job; ids loaded by earlier micro-batches count as stored.
+    """
     stamp = as_timestamp(now)
-    columns = [f.name for f in HISTORIES.fields]
 
-    def load_one(batch: DataFrame, epoch: int) -> None:
+    def load_files(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        rows = batch.distinct().persist()
-        try:
-            known = stored["histories"].select("id").unionByName(
-                _loaded_parts(spark, target, epoch).select("id"))
-            # one small action: each file in this micro-batch, its row count and whether it passed
-            bad_files = (batch_violations(rows, "histories", known, stored).select("batch_id").distinct()
-                         .withColumn("bad", F.lit(True)))
-            outcomes = (rows.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n"))
-                        .join(bad_files, "batch_id", "left").collect())
-            sizes = {r.batch_id: r.n for r in outcomes}
-            bad = {r.batch_id for r in outcomes if r.bad}
-            good = sorted(set(sizes) - bad)
-            accepted = rows.where(F.col("batch_id").isin(good))
-            (stamp_audit_times(accepted, stamp).select(*columns)
-             .write.mode("overwrite").parquet(f"{target}/{EPOCH_DIR.format(epoch)}"))
-            outcome = [(b, b not in bad, sizes[b] if b not in bad else 0, epoch) for b in sorted(sizes)]
-            (spark.createDataFrame(outcome, REPORT_SCHEMA).coalesce(1)
-             .write.mode("overwrite").parquet(f"{report}/{EPOCH_DIR.format(epoch)}"))
-        finally:
-            rows.unpersist()
-
-    return load_one
+        known = stored["histories"].select("id").unionByName(
+            _loaded_parts(spark, target, epoch).select("id"))
+        outcome = ingest_histories(batch, known, stored["bikes"], stored["bike_status"], stored["stations"],
+                                   stored["payments"], stamp,
+                                   target_path=f"{target}/{EPOCH_DIR.format(epoch)}", mode="overwrite")
+        (outcome.withColumn("epoch", F.lit(epoch).cast("bigint")).coalesce(1)
+         .write.mode("overwrite").parquet(f"{report}/{EPOCH_DIR.format(epoch)}"))
+
+    return load_files
 
 
 def start_history_stream(spark: SparkSession, landing: str, stored: dict[str, DataFrame], target: str,
                          report: str, checkpoint: str, now: dt.datetime,
-                         available_now: bool = True) -> StreamingQuery:
-    """Start the load stream over ``landing``; files are taken one per micro-batch, oldest first.
+                         available_now: bool = True, files_per_batch: int = 8) -> StreamingQuery:
+    """Start the load stream over ``landing``; up to ``files_per_batch`` files per micro-batch, oldest first.
 
     ``stored`` holds the base histories, bikes, bike_status, stations and payments
     tables.  Loaded rows go to ``target`` and per-file outcomes to ``report``,
     each in one folder per micro-batch.
     """
     spark.createDataFrame([], HISTORIES).write.mode("ignore").parquet(f"{target}/{EPOCH_DIR.format(0)}-init")
-    source = (spark.readStream.schema(HISTORY_BATCH).option("maxFilesPerTrigger", 1)
+    source = (spark.readStream.schema(HISTORY_BATCH).option("maxFilesPerTrigger", files_per_batch)
               .option("pathGlobFilter", "*.parquet").parquet(landing))
     writer = (source.writeStream.foreachBatch(make_batch_loader(stored, target, report, now))
               .option("checkpointLocation", checkpoint))
