@@ -36,23 +36,28 @@ def scan_table(spark: SparkSession, tables_dir: str, name: str = "histories") ->
 
 
 def list_statuses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All bike status labels, id and name as stored."""
     return fleet.list_statuses(read_table(spark, tables_dir, "bike_status"))
 
 
 def list_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All rental stations, untrimmed names and NULL locations kept."""
     return fleet.list_stations(read_table(spark, tables_dir, "stations"))
 
 
 def bikes_by_status(spark: SparkSession, tables_dir: str, status_id: int | None = 3) -> DataFrame:
+    """Every bike currently in ``status_id`` (``None`` lists all bikes)."""
     return fleet.bikes_by_status(read_table(spark, tables_dir, "bikes"), status_id)
 
 
 def bike_by_id(spark: SparkSession, tables_dir: str, bike_id: str = "BK00-000017") -> DataFrame:
+    """The bike whose id equals ``bike_id`` exactly, or no row."""
     return fleet.bike_by_id(read_table(spark, tables_dir, "bikes"), bike_id)
 
 
 def page_bikes(spark: SparkSession, tables_dir: str, status_id: int | None = 1, page: int = 2,
                page_size: int = 100) -> DataFrame:
+    """One 1-based page of the bikes in ``status_id``, in id order."""
     return fleet.page_bikes(read_table(spark, tables_dir, "bikes"), status_id, page, page_size)
 
 
@@ -69,79 +74,95 @@ def _payments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fine_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Own plus direct adjustments' fines per payment that has adjustments, kept apart."""
     return fines.fine_rollup(_payments(spark, tables_dir))
 
 
 def fine_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One total fine per payment that has adjustments."""
     return fines.fine_totals(_payments(spark, tables_dir))
 
 
 def fine_rollup_with_childless(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fine rollup for every payment, childless ones showing their own fines."""
     return fines.fine_rollup_with_childless(_payments(spark, tables_dir))
 
 
 def base_fines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Own fines (NULL as zero) of each payment that has adjustments."""
     return fines.base_fines(_payments(spark, tables_dir))
 
 
 def child_fines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sums of each payment's direct adjustments' fines."""
     return fines.child_fines(_payments(spark, tables_dir))
 
 
 def default_fines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every payment with missing fines read as zero."""
     return fines.default_fines(_payments(spark, tables_dir))
 
 
 def payment_children(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each payment paired with each direct adjustment, both sides' stored fines."""
     return fines.payment_children(_payments(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- rental joins and filters
 
 def histories_with_bike(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every rental with its bike's lot and plate (NULL when the bike is unknown)."""
     t = load_tables(spark, tables_dir, "histories", "bikes")
     return hist.histories_with_bike(t["histories"], t["bikes"])
 
 
 def histories_with_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every rental with the name of its own status."""
     t = load_tables(spark, tables_dir, "histories", "bike_status")
     return hist.histories_with_status(t["histories"], t["bike_status"])
 
 
 def histories_with_station(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every rental with the name and location of its own station."""
     t = load_tables(spark, tables_dir, "histories", "stations")
     return hist.histories_with_station(t["histories"], t["stations"])
 
 
 def histories_with_fine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every rental with its payment's fine total (NULL when missing or childless)."""
     t = load_tables(spark, tables_dir, "histories", "payments")
     return hist.histories_with_fine(t["histories"], t["payments"])
 
 
 def histories_by_lot(spark: SparkSession, tables_dir: str, lot_no: str = "lot_b1%") -> DataFrame:
+    """Rentals of bikes whose lot number matches a LIKE pattern, case ignored."""
     t = load_tables(spark, tables_dir, "histories", "bikes")
     return hist.histories_by_lot(t["histories"], t["bikes"], lot_no)
 
 
 def histories_by_station(spark: SparkSession, tables_dir: str, station: str = "%gate%") -> DataFrame:
+    """Rentals whose own station's name matches a LIKE pattern, case ignored."""
     t = load_tables(spark, tables_dir, "histories", "stations")
     return hist.histories_by_station(t["histories"], t["stations"], station)
 
 
 def histories_returned_from(spark: SparkSession, tables_dir: str,
                             return_from: dt.datetime = dt.datetime(2026, 7, 1)) -> DataFrame:
+    """Rentals returned at or after ``return_from``."""
     return hist.histories_returned_from(read_table(spark, tables_dir, "histories"), return_from)
 
 
 def histories_returned_to(spark: SparkSession, tables_dir: str,
                           return_to: dt.datetime = dt.datetime(2024, 3, 31, 23, 59, 59, 999999)
                           ) -> DataFrame:
+    """Rentals returned at or before ``return_to``."""
     return hist.histories_returned_to(read_table(spark, tables_dir, "histories"), return_to)
 
 
 # ---------------------------------------------------------------- report and search
 
 def history_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every rental with bike lot and plate, status and station names and fine total."""
     return report.history_report(**_report_tables(spark, tables_dir))
 
 
@@ -151,21 +172,25 @@ def search_histories(spark: SparkSession, tables_dir: str, lot_no: str | None =
                      return_to: dt.datetime | None = dt.datetime(2025, 12, 31, 23, 59, 59),
                      case_sensitive: bool = False, page: int = 1,
                      page_size: int | None = None) -> DataFrame:
+    """The rental search: report rows matching lot and station patterns and a return range."""
     return report.search_histories(**_report_tables(spark, tables_dir), lot_no=lot_no, station=station,
                                    return_from=return_from, return_to=return_to,
                                    case_sensitive=case_sensitive, page=page, page_size=page_size)
 
 
 def search_histories_case_sensitive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rental search with case-sensitive patterns and no date bounds."""
     return search_histories(spark, tables_dir, lot_no="LOT-A%", station="North%", return_from=None,
                             return_to=None, case_sensitive=True)
 
 
 def search_histories_page(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rental search as served: page 2 of 20 rows in history id order."""
     return search_histories(spark, tables_dir, page=2, page_size=20)
 
 
 def page_histories(spark: SparkSession, tables_dir: str, page: int = 3, page_size: int = 50) -> DataFrame:
+    """One page of the unfiltered rental report in history id order."""
     return search_histories(spark, tables_dir, lot_no=None, station=None, return_from=None,
                             return_to=None, page=page, page_size=page_size)
 
@@ -182,18 +207,22 @@ def _rental_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]
 
 
 def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored rows whose references name no parent row."""
     return integrity.check_foreign_keys(_rental_tables(spark, tables_dir))
 
 
 def check_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored text values over the 255-character limit."""
     return integrity.check_lengths(_rental_tables(spark, tables_dir))
 
 
 def integrity_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Violation counts for every declared rule of the five stored tables."""
     return integrity.integrity_audit(_rental_tables(spark, tables_dir))
 
 
 def check_unique_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored and requested status names that clash ignoring case."""
     t = load_tables(spark, tables_dir, "bike_status", "new_names")
     return integrity.check_unique_names(t["bike_status"], t["new_names"])
 
@@ -204,6 +233,7 @@ def _bike_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_required(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Arriving rentals and bikes missing a required value."""
     return integrity.check_required({
         "history_batch": ("histories", read_table(spark, tables_dir, "history_batch")),
         "bike_batch": ("bikes", _bike_batch(spark, tables_dir)),
@@ -211,6 +241,7 @@ def check_required(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_primary_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Arriving ids repeated within their file or already stored."""
     t = load_tables(spark, tables_dir, "histories", "bikes")
     return integrity.check_primary_keys({
         "history_batch": (read_table(spark, tables_dir, "history_batch"), t["histories"]),
@@ -219,12 +250,14 @@ def check_primary_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_history_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every rule violation in the arriving rental files."""
     t = load_tables(spark, tables_dir, *RENTAL_TABLES)
     return integrity.batch_violations(read_table(spark, tables_dir, "history_batch"), "histories",
                                       t["histories"], t)
 
 
 def validate_bike_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every rule violation in the arriving bike files."""
     t = load_tables(spark, tables_dir, "bikes", "bike_status", "stations")
     return integrity.batch_violations(_bike_batch(spark, tables_dir), "bikes", t["bikes"], t)
 
@@ -232,21 +265,25 @@ def validate_bike_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- payment hierarchy
 
 def payment_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each payment's root payment and depth (NULL on or below a loop)."""
     from spokewise.operators.hierarchy import payment_tree as walk
     return walk(_payments(spark, tables_dir))
 
 
 def deep_fine_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fines of each whole payment tree, every payment counted once."""
     from spokewise.operators.hierarchy import deep_fine_rollup as rollup
     return rollup(_payments(spark, tables_dir))
 
 
 def find_payment_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments whose parent chain loops back to themselves, with the loop size."""
     from spokewise.operators.hierarchy import find_payment_cycles as cycles
     return cycles(_payments(spark, tables_dir))
 
 
 def check_delete_blockers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each requested payment deletion, the rentals that block it."""
     from spokewise.operators.cascade import check_delete_blockers as blockers
     t = load_tables(spark, tables_dir, "payment_deletes", "payments", "histories")
     return blockers(t["payment_deletes"], t["payments"], t["histories"])
@@ -336,6 +373,7 @@ LOAD_TIME = dt.datetime(2027, 1, 1)
 
 
 def stamp_audit_times(spark: SparkSession, tables_dir: str, now: dt.datetime = LOAD_TIME) -> DataFrame:
+    """Arriving rentals with missing created and updated times set to the load time."""
     batch = read_table(spark, tables_dir, "history_batch")
     return stamp_times(batch, now).select("batch_id", "id", "created_at", "updated_at")
 
