@@ -30,6 +30,33 @@ RECOMMENDED_CONF = {
 }
 
 
+# Target size of one shuffle partition.  Adaptive execution coalesces small
+# partitions up to this size and splits skewed ones above a multiple of it.
+PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def partitions_for(shuffle_bytes: int, partition_bytes: int = PARTITION_BYTES) -> int:
+    """Initial shuffle partition count so each partition holds about ``partition_bytes``.
+
+    Size it for the largest shuffle of a job: for example rentals keyed by payment
+    at 100 TB of rental data shuffle roughly 30 TB of the few columns the report
+    keeps, which gives about 120,000 partitions; adaptive execution then merges the
+    partitions of smaller shuffles.
+    """
+    return max(1, -(-int(shuffle_bytes) // int(partition_bytes)))
+
+
+def cluster_conf(largest_shuffle_bytes: int) -> dict[str, str]:
+    """Settings for a large cluster run, on top of :data:`RECOMMENDED_CONF`."""
+    n = partitions_for(largest_shuffle_bytes)
+    return {
+        "spark.sql.shuffle.partitions": str(n),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(n),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(PARTITION_BYTES),
+        "spark.sql.files.maxPartitionBytes": str(PARTITION_BYTES),
+    }
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "spokewise", extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs are written for."""

@@ -105,3 +105,11 @@ def test_jdbc_schema_option_names_every_declared_column():
     text = custom_schema(HISTORIES)
     assert text.startswith("id STRING, student_id STRING")
     assert "borrow_date TIMESTAMP_NTZ" in text and "station_id BIGINT" in text
+
+
+def test_partition_sizing():
+    from spokewise.session import PARTITION_BYTES, cluster_conf, partitions_for
+    assert partitions_for(1) == 1
+    assert partitions_for(PARTITION_BYTES * 10 + 1) == 11
+    conf = cluster_conf(30 * 1024 ** 4)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 30 * 1024 ** 4 // PARTITION_BYTES
