@@ -9,6 +9,7 @@ Each task keeps ``offset + page_size`` rows, so bulk readers should not page dee
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def check_page(page: int, page_size: int | None) -> None:
@@ -22,9 +23,8 @@ def take_page(df: DataFrame, order_by: str, page: int = 1, page_size: int | None
     """Rows (page-1)*page_size+1 .. page*page_size of ``df`` ordered by ``order_by``."""
     check_page(page, page_size)
     if page_size is None:
-        if page != 1:
-            return df.limit(0)
-        return df
+        # one page holds everything, so every later page is empty
+        return df if page == 1 else df.where(F.lit(False))
     ordered = df.orderBy(order_by)
     offset = (int(page) - 1) * int(page_size)
     if offset:

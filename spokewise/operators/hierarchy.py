@@ -83,7 +83,8 @@ def resolve_roots(links: DataFrame) -> tuple[DataFrame, DataFrame]:
     for part in resolved[1:]:
         done = done.unionByName(part)
     roots = done.select("id", F.col("target").alias("root"), F.col("steps").alias("depth"))
-    return roots, (pending.select("id") if remaining else pending.select("id").limit(0))
+    # when nothing is pending the set is simply empty
+    return roots, pending.select("id")
 
 
 def payment_tree(payments: DataFrame) -> DataFrame:
@@ -132,7 +133,7 @@ def cycle_members(links: DataFrame, candidates: DataFrame) -> DataFrame:
             break
         size = new_size
     if not size:
-        return image.select("id", F.lit(None).cast("bigint").alias("cycle_size")).limit(0)
+        return image.select("id", F.lit(None).cast("bigint").alias("cycle_size"))
     # label each loop with its smallest id by doubling windows along the loop
     state = _checkpoint(links.join(image, "id", "left_semi")
                         .select("id", F.col("parent").alias("ptr"), F.col("id").alias("label")))

@@ -181,7 +181,7 @@ def _append_one(rows: DataFrame, table: str, stored: DataFrame, parents: dict[st
     one = rows.withColumn("batch_id", F.lit(0).cast("bigint"))
     violations = _keep(batch_violations(one, table, stored, parents).drop("batch_id"))
     if not violations.isEmpty():
-        return rows.select("id").limit(0), violations
+        return rows.select("id").where(F.lit(False)), violations
     added = stamp_audit_times(one.distinct(), now).select(*[f.name for f in TABLES[table].schema.fields])
     if target_path:
         append_rows(added, target_path)
