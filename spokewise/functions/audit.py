@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 AUDIT_COLUMNS = ("created_at", "updated_at")
@@ -28,9 +28,18 @@ def load_time(now: dt.datetime | str | None = None) -> dt.datetime:
     return as_timestamp(now)
 
 
+def ntz_literal(value: dt.datetime | str) -> Column:
+    """A zone-free timestamp literal: the wall-clock value exactly as written.
+
+    Built from ISO text, so neither the Python process's time zone nor the
+    session's can shift it.
+    """
+    return F.lit(as_timestamp(value).isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def stamp_audit_times(df: DataFrame, now: dt.datetime | str) -> DataFrame:
     """Fill NULL created and updated times with ``now``; other values stay."""
-    stamp = F.lit(as_timestamp(now)).cast("timestamp_ntz")
+    stamp = ntz_literal(now)
     return df.withColumns({c: F.coalesce(F.col(c), stamp) for c in AUDIT_COLUMNS})
 
 

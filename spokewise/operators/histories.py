@@ -18,6 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokewise.functions.audit import ntz_literal
 from spokewise.functions.patterns import like
 from spokewise.operators.fines import fine_totals
 from spokewise.operators.joins import left_join_nullable
@@ -76,13 +77,13 @@ def histories_by_station(histories: DataFrame, stations: DataFrame, station: str
 
 def histories_returned_from(histories: DataFrame, return_from: dt.datetime) -> DataFrame:
     """Rentals returned at or after ``return_from`` (open rentals excluded)."""
-    return (histories.where(F.col("return_date") >= F.lit(return_from).cast("timestamp_ntz"))
+    return (histories.where(F.col("return_date") >= ntz_literal(return_from))
             .select(F.col("id").alias("history_id"), "return_date"))
 
 
 def histories_returned_to(histories: DataFrame, return_to: dt.datetime) -> DataFrame:
     """Rentals returned at or before ``return_to`` (open rentals excluded)."""
-    return (histories.where(F.col("return_date") <= F.lit(return_to).cast("timestamp_ntz"))
+    return (histories.where(F.col("return_date") <= ntz_literal(return_to))
             .select(F.col("id").alias("history_id"), "return_date"))
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.functions.paging import check_page, take_page
+from spokewise.functions.audit import ntz_literal
 from spokewise.functions.patterns import like
 from spokewise.operators.fines import fine_totals
 from spokewise.operators.joins import left_join_nullable
@@ -43,9 +44,9 @@ def history_report(histories: DataFrame, bikes: DataFrame, bike_status: DataFram
     h = histories.select(F.col("id").alias("history_id"), "student_id", "borrow_date",
                          "return_date", "bike_id", "status_id", "station_id", "payment_id")
     if return_from is not None:
-        h = h.where(F.col("return_date") >= F.lit(return_from).cast("timestamp_ntz"))
+        h = h.where(F.col("return_date") >= ntz_literal(return_from))
     if return_to is not None:
-        h = h.where(F.col("return_date") <= F.lit(return_to).cast("timestamp_ntz"))
+        h = h.where(F.col("return_date") <= ntz_literal(return_to))
 
     b = bikes.select(F.col("id").alias("bike_id"), "lot_no", "license_plate")
     s = bike_status.select(F.col("id").alias("status_id"), F.col("name").alias("status_name"))
@@ -88,9 +89,9 @@ def search_histories(histories: DataFrame, bikes: DataFrame, bike_status: DataFr
     h = histories.select(F.col("id").alias("history_id"), "student_id", "borrow_date",
                          "return_date", "bike_id", "status_id", "station_id", "payment_id")
     if return_from is not None:
-        h = h.where(F.col("return_date") >= F.lit(return_from).cast("timestamp_ntz"))
+        h = h.where(F.col("return_date") >= ntz_literal(return_from))
     if return_to is not None:
-        h = h.where(F.col("return_date") <= F.lit(return_to).cast("timestamp_ntz"))
+        h = h.where(F.col("return_date") <= ntz_literal(return_to))
     b = bikes.select(F.col("id").alias("bike_id"), "lot_no", "license_plate")
     st = stations.select(F.col("id").alias("station_id"), F.col("name").alias("station_name"))
     if station is not None:
