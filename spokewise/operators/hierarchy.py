@@ -19,6 +19,9 @@ round, not the whole walk) and keeps plans small.
   propagating the smallest id around each loop, again by doubling.
 * Delete closures walk down from the requested payments one level per round,
   anti-joining pairs already seen, so a loop adds each payment once and ends.
+
+Working sets whose row count a round has just measured are broadcast when under
+:data:`BROADCAST_ROWS`; larger ones use shuffle joins.
 """
 
 from __future__ import annotations
@@ -44,6 +47,16 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+# Row count up to which a loop's working set (a few short strings per row) is
+# broadcast: every round counts it anyway, so the bound is checked, not guessed.
+# Above it the join is a shuffle join that adaptive execution can split if skewed.
+BROADCAST_ROWS = 1_000_000
+
+
+def _small(df: DataFrame, rows: int) -> DataFrame:
+    return F.broadcast(df) if rows <= BROADCAST_ROWS else df
+
+
 def resolve_roots(links: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Pointer-jump every payment to its root.
 
@@ -66,9 +79,9 @@ def resolve_roots(links: DataFrame) -> tuple[DataFrame, DataFrame]:
         look = state.select(F.col("id").alias("target"), F.col("__resolved").alias("t_resolved"),
                             F.col("target").alias("t_target"), F.col("steps").alias("t_steps"))
         # after the first rounds few payments are pending: cut the lookup table down
-        # to their targets first (a broadcast semi-join when small) instead of
-        # shuffling the whole state every round
-        look = look.join(pending.select("target").distinct(), "target", "left_semi")
+        # to their targets first (broadcast when the counted set is small) instead
+        # of shuffling the whole state every round
+        look = look.join(_small(pending.select("target").distinct(), remaining), "target", "left_semi")
         moved = _checkpoint(pending.join(look, "target", "inner")
                             .select("id", "t_resolved", F.col("t_target").alias("target"),
                                     (F.col("steps") + F.col("t_steps")).alias("steps")))
@@ -169,22 +182,26 @@ def request_closures(requested: DataFrame, payments: DataFrame) -> DataFrame:
     start = requested.select("request").where(F.col("request").isNotNull()).distinct()
     frontier = _checkpoint(start.join(ids, "request", "left_semi")
                            .select("request", F.col("request").alias("member")))
-    # the child index is hash-partitioned on the parent key once and kept, so each
-    # round shuffles only the (small) frontier, never the payment table again
-    kids = (payments.where(F.col("parent_id").isNotNull())
-            .select(F.col("parent_id").alias("member"), F.col("id").alias("child"))
-            .repartition("member").persist(StorageLevel.MEMORY_AND_DISK))
+    kids = payments.where(F.col("parent_id").isNotNull()).select(
+        F.col("parent_id").alias("member"), F.col("id").alias("child"))
     seen = [frontier]
-    while not frontier.isEmpty():
+    size = frontier.count()
+    total = size
+    while size:
         everything = seen[0]
         for part in seen[1:]:
             everything = everything.unionByName(part)
-        step = (frontier.join(kids, "member", "inner")
+        # a small, counted frontier is broadcast and the child index streams past it
+        # without a shuffle, so even a parent with a third of all payments as
+        # children loads no single task; a large frontier falls back to a shuffle
+        # join that adaptive execution splits when skewed
+        step = (_small(frontier, size).join(kids, "member", "inner")
                 .select("request", F.col("child").alias("member")).distinct()
-                .join(everything, ["request", "member"], "left_anti"))
+                .join(_small(everything, total), ["request", "member"], "left_anti"))
         frontier = _checkpoint(step)
         seen.append(frontier)
-    kids.unpersist()
+        size = frontier.count()
+        total += size
     out = seen[0]
     for part in seen[1:]:
         out = out.unionByName(part)
