@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokewise.llm import quality, token_counts
+from spokewise.llm import mixing, quality, token_counts
 
 CONTEXT_TOKENS = 4096           # documents beyond this need splitting before training
 
@@ -24,3 +24,8 @@ def count_document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def judge_document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality counts and verdict of every document."""
     return quality.judge(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that the weighted mix takes from every document."""
+    return mixing.words_taken(_table(spark, tables_dir, "documents"))

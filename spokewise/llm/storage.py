@@ -1,0 +1,17 @@
+"""Intermediate results as Parquet tables in the session's shared scratch folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from spokewise.session import scratch_path
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once and read back.
+
+    Later steps don't repeat its work, lost executors don't either, and Spark knows its size.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
