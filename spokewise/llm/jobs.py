@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokewise.llm import mixing, quality, token_counts
+from spokewise.llm import mixing, near_duplicates, quality, token_counts
 
 CONTEXT_TOKENS = 4096           # documents beyond this need splitting before training
 
@@ -29,3 +29,8 @@ def judge_document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that the weighted mix takes from every document."""
     return mixing.words_taken(_table(spark, tables_dir, "documents"))
+
+
+def link_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class and number of near-duplicate links of every document."""
+    return near_duplicates.near_duplicates(_table(spark, tables_dir, "documents"))
