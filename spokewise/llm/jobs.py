@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokewise.llm import mixing, near_duplicates, quality, token_counts
+from spokewise.llm import mixing, near_duplicates, quality, token_counts, toxicity
 
 CONTEXT_TOKENS = 4096           # documents beyond this need splitting before training
 
@@ -34,3 +34,8 @@ def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 def link_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class and number of near-duplicate links of every document."""
     return near_duplicates.near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def score_document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned from the labelled ones."""
+    return toxicity.score_toxicity(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
