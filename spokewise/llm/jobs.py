@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokewise.llm import mixing, near_duplicates, quality, token_counts, toxicity
+from spokewise.llm import mixing, near_duplicates, quality, token_counts, token_files, toxicity
 
 CONTEXT_TOKENS = 4096           # documents beyond this need splitting before training
 
@@ -39,3 +39,9 @@ def link_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity score of every document, learned from the labelled ones."""
     return toxicity.score_toxicity(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def pack_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place, length and checksum of every document in the token files written for training."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return token_files.tokenized_documents(_table(spark, tables_dir, "documents"), tokenizer)
