@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokewise.llm import mixing, near_duplicates, quality, token_counts, token_files, toxicity
+from spokewise.llm import decontamination, mixing, near_duplicates, quality, token_counts, token_files, toxicity
 
 CONTEXT_TOKENS = 4096           # documents beyond this need splitting before training
 
@@ -45,3 +45,9 @@ def pack_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place, length and checksum of every document in the token files written for training."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return token_files.tokenized_documents(_table(spark, tables_dir, "documents"), tokenizer)
+
+
+def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark items found in the documents, with their edit distance."""
+    return decontamination.find_benchmark_items(
+        _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
