@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokewise.llm import decontamination, mixing, near_duplicates, quality, token_counts, token_files, toxicity
+from spokewise.llm import decontamination, mixing, near_duplicates, quality, secrets, token_counts, token_files, toxicity
 
 CONTEXT_TOKENS = 4096           # documents beyond this need splitting before training
 
@@ -51,3 +51,8 @@ def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark items found in the documents, with their edit distance."""
     return decontamination.find_benchmark_items(
         _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def scan_for_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in the text of every document."""
+    return secrets.find_secrets(_table(spark, tables_dir, "documents"))
