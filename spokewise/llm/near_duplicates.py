@@ -31,6 +31,7 @@ LABEL_VALUES = 6                # the longest prefix
 TARGET_RECALL = 0.9995
 TILE = 256                      # texts on each side of a comparison
 COLUMNS = 4096                  # shingles compared at once
+ID_PLACES = 1 << 21             # bounds the table by which texts without a match are left out
 
 _FACTOR = 0x9E3779B97F4A7C15    # odd, so that multiplying loses nothing
 
@@ -200,7 +201,11 @@ def find_links(documents: DataFrame, depth: int) -> tuple[DataFrame, DataFrame,
     met = members.join(buckets, "key").groupBy("text_no").agg(F.collect_list(F.struct("key", "n")).alias("buckets"))
     wanted = stored(met.join(texts.drop("keys"), "text_no"), "candidates")
 
-    sets = (documents.select("doc_id", "text")
+    # Most texts meet no other.  A hash of the id keeps them out of the shuffle.
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(ID_PLACES))
+    places = wanted.select(F.col("first_doc").alias("doc_id")).select(place.alias("place")).distinct()
+    sets = (documents.select("doc_id", "text", place.alias("place")).join(F.broadcast(places), "place", "left_semi")
+            .select("doc_id", "text")
             .join(wanted.withColumnRenamed("first_doc", "doc_id"), "doc_id")
             .select("text_no", "copies", "buckets", word_hashes(F.col("text")).alias("words"))
             .mapInArrow(_with_shingles, "text_no long, copies long, buckets array<struct<key: long, n: long>>, shingles binary")
