@@ -17,8 +17,9 @@ from spokewise.functions.audit import stamp_audit_times as stamp_times
 from spokewise.operators import fines, fleet, histories as hist, integrity
 from spokewise.plans import catalog, load, report
 from spokewise.schema import BIKE_SOURCE_NAMES
-from spokewise.session import scratch_path
-from spokewise.sources.tables import append_rows, load_tables, read_path, read_table, write_snapshot
+from spokewise.session import scratch_path, stored
+from spokewise.sources.tables import (append_rows, load_tables, read_path, read_table, table_with_loads,
+                                      write_snapshot)
 
 RENTAL_TABLES = ("stations", "bike_status", "bikes", "payments", "histories")
 REPORT_TABLES = ("histories", "bikes", "bike_status", "stations", "payments")
@@ -303,7 +304,7 @@ def cascade_rekey(spark: SparkSession, tables_dir: str, target_dir: str | None =
     t = load_tables(spark, tables_dir, "station_rekeys", "stations", "bikes", "histories")
     target = target_dir or scratch_path(spark, "cascade-rekey")
     changes = rekey_stations(t["station_rekeys"], t["stations"], t["bikes"], t["histories"], target_dir=target)
-    return changes.checkpoint(eager=True)
+    return stored(changes, "outcome")
 
 
 def rekey_payments(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
@@ -312,7 +313,7 @@ def rekey_payments(spark: SparkSession, tables_dir: str, target_dir: str | None
     t = load_tables(spark, tables_dir, "payment_rekeys", "payments", "histories")
     target = target_dir or scratch_path(spark, "rekey-payments")
     changes = rekey(t["payment_rekeys"], t["payments"], t["histories"], target_dir=target)
-    return changes.checkpoint(eager=True)
+    return stored(changes, "outcome")
 
 
 # ---------------------------------------------------------------- dimensions and catalog
@@ -321,7 +322,7 @@ def append_statuses(spark: SparkSession, tables_dir: str, target_dir: str | None
     """Adds requested status labels; accepted rows are appended, rejected names reported."""
     t = load_tables(spark, tables_dir, "new_names", "bike_status")
     accepted, rejected = catalog.append_statuses(t["new_names"], t["bike_status"])
-    accepted = accepted.checkpoint(eager=True)
+    accepted = stored(accepted, "outcome")
     target = target_dir or scratch_path(spark, "append-statuses")
     write_snapshot(t["bike_status"], f"{target}/bike_status.parquet")
     append_rows(accepted.select("id", "name"), f"{target}/bike_status.parquet")
@@ -332,7 +333,7 @@ def append_statuses(spark: SparkSession, tables_dir: str, target_dir: str | None
 def append_stations(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
     """Adds requested stations with generated ids and no location."""
     t = load_tables(spark, tables_dir, "new_names", "stations")
-    added = catalog.append_stations(t["new_names"], t["stations"]).checkpoint(eager=True)
+    added = stored(catalog.append_stations(t["new_names"], t["stations"]), "outcome")
     target = target_dir or scratch_path(spark, "append-stations")
     write_snapshot(t["stations"], f"{target}/stations.parquet")
     append_rows(added.select("id", "name", "location"), f"{target}/stations.parquet")
@@ -341,7 +342,7 @@ def append_stations(spark: SparkSession, tables_dir: str, target_dir: str | None
 
 def seed_statuses(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
     """The status table with the standard labels added once."""
-    seeded = catalog.seed_statuses(read_table(spark, tables_dir, "bike_status")).checkpoint(eager=True)
+    seeded = stored(catalog.seed_statuses(read_table(spark, tables_dir, "bike_status")), "outcome")
     target = target_dir or scratch_path(spark, "seed-statuses")
     write_snapshot(seeded, f"{target}/bike_status.parquet")
     return seeded
@@ -350,18 +351,20 @@ def seed_statuses(spark: SparkSession, tables_dir: str, target_dir: str | None =
 def delete_statuses(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
     """Deletes the standard labels no bike or rental uses; writes the remaining statuses."""
     t = load_tables(spark, tables_dir, "bike_status", "bikes", "histories")
-    outcome = catalog.delete_statuses(t["bike_status"], t["bikes"], t["histories"]).checkpoint(eager=True)
+    outcome = stored(catalog.delete_statuses(t["bike_status"], t["bikes"], t["histories"]), "outcome")
     target = target_dir or scratch_path(spark, "delete-statuses")
     write_snapshot(catalog.remaining_statuses(t["bike_status"], outcome), f"{target}/bike_status.parquet")
     return outcome
 
 
 def drop_tables(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
-    """Creates the five rental tables in a fresh database from the stored rows, then drops them."""
+    """Registers the five stored tables in a fresh database, then drops them, children first.
+
+    The catalog forgets the tables; their files are not touched.
+    """
     import uuid
     database = f"rental_{uuid.uuid4().hex[:10]}"
-    where = location or scratch_path(spark, "rental-db")
-    catalog.create_tables(spark, database, where, _rental_tables(spark, tables_dir))
+    catalog.register_tables(spark, database, location or scratch_path(spark, "rental-db"), tables_dir)
     steps = catalog.drop_tables(spark, database)
     spark.sql(f"DROP DATABASE IF EXISTS `{database}`")
     return steps
@@ -380,25 +383,34 @@ def stamp_audit_times(spark: SparkSession, tables_dir: str, now: dt.datetime = L
 
 def ingest_histories(spark: SparkSession, tables_dir: str, now: dt.datetime = LOAD_TIME,
                      target_dir: str | None = None) -> DataFrame:
-    """Loads arriving rental files; accepted rows are appended to a new histories part folder."""
+    """Loads arriving rental files; accepted rows join the rental table as parts in ``target_dir``.
+
+    ``table_with_loads(spark, "histories", tables_dir, target_dir)`` reads the whole table.  A
+    later load into the same folder counts the rows there as stored.
+    """
     t = load_tables(spark, tables_dir, *RENTAL_TABLES)
     target = target_dir or scratch_path(spark, "ingest-histories")
-    out = load.ingest_histories(read_table(spark, tables_dir, "history_batch"), t["histories"], t["bikes"],
+    current = table_with_loads(spark, "histories", tables_dir, target)
+    out = load.ingest_histories(read_table(spark, tables_dir, "history_batch"), current, t["bikes"],
                                 t["bike_status"], t["stations"], t["payments"], now,
                                 target_path=f"{target}/histories.parquet",
                                 violations_path=f"{target}/violations.parquet")
-    return out.checkpoint(eager=True)
+    return stored(out, "outcome")
 
 
 def ingest_bikes(spark: SparkSession, tables_dir: str, now: dt.datetime = LOAD_TIME,
                  target_dir: str | None = None) -> DataFrame:
-    """Loads arriving bike files mapped from the source's names; accepted rows are appended."""
-    t = load_tables(spark, tables_dir, "bikes", "bike_status", "stations")
+    """Loads arriving bike files mapped from the source's names; accepted rows join the bike table.
+
+    They are kept as parts in ``target_dir``, as in :func:`ingest_histories`.
+    """
+    t = load_tables(spark, tables_dir, "bike_status", "stations")
     target = target_dir or scratch_path(spark, "ingest-bikes")
-    out = load.ingest_bikes(_bike_batch(spark, tables_dir), t["bikes"], t["bike_status"], t["stations"], now,
+    current = table_with_loads(spark, "bikes", tables_dir, target)
+    out = load.ingest_bikes(_bike_batch(spark, tables_dir), current, t["bike_status"], t["stations"], now,
                             target_path=f"{target}/bikes.parquet",
                             violations_path=f"{target}/violations.parquet")
-    return out.checkpoint(eager=True)
+    return stored(out, "outcome")
 
 
 def merge_histories(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from spokewise.operators.hierarchy import delete_blockers, removable_payments, request_closures
 from spokewise.operators.integrity import present_keys
 from spokewise.operators.joins import left_join_nullable
+from spokewise.session import stored
 from spokewise.sources.tables import write_snapshot
 
 
@@ -137,8 +138,7 @@ def cascade_delete_payments(deletes: DataFrame, payments: DataFrame, histories:
     are written there as the new payments table; blocked requests remove nothing.
     """
     closures = request_closures(deletes.select(F.col("payment_id").alias("request")), payments)
-    removed = removable_payments(closures, histories)
-    removed = removed.checkpoint(eager=True)
+    removed = stored(removable_payments(closures, histories), "removed-payments")
     if target_dir:
         keep = payments.join(removed.select(F.col("payment_id").alias("id")), "id", "left_anti")
         write_snapshot(keep.select(*payments.columns), f"{target_dir}/payments.parquet")

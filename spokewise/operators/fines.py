@@ -54,7 +54,7 @@ def payment_children(payments: DataFrame) -> DataFrame:
 
 def base_fines(payments: DataFrame) -> DataFrame:
     """Own fines (NULL as 0) of each payment with at least one child."""
-    parents = payments.where(F.col("parent_id").isNotNull()).select(F.col("parent_id").alias("id"))
+    parents = payments.where(F.col("parent_id").isNotNull()).select(F.col("parent_id").alias("id")).distinct()
     return (payments.join(parents, "id", "left_semi")
             .select(F.col("id").alias("payment_id"),
                     default_fine("overtime_fine").alias("base_overtime_fine"),

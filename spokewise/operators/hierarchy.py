@@ -5,9 +5,10 @@ Every payment has at most one parent: the existing payment whose id equals its
 itself, two naming each other), so every walk here ends on any input.
 
 All walks are loops of distributed joins; no group or chain is collected to the
-driver or to one task.  Each round's result is checkpointed into the session's
-shared checkpoint folder, which cuts the lineage (a lost executor recomputes one
-round, not the whole walk) and keeps plans small.
+driver or to one task.  Each round's result is written to the session's shared
+scratch folder and read back.  That cuts the lineage (a lost executor recomputes one
+round, not the whole walk), keeps plans small, and gives Spark real sizes, by which it
+chooses between broadcast and shuffle joins.
 
 * Roots and depths use pointer jumping: each unresolved payment holds a pointer
   and a step count and, every round, jumps to its pointer's pointer, so a chain of
@@ -19,42 +20,33 @@ round, not the whole walk) and keeps plans small.
   propagating the smallest id around each loop, again by doubling.
 * Delete closures walk down from the requested payments one level per round,
   anti-joining pairs already seen, so a loop adds each payment once and ends.
-
-Working sets whose row count a round has just measured are broadcast when under
-:data:`BROADCAST_ROWS`; larger ones use shuffle joins.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.functions.fines import wide_default
-from spokewise.session import checkpoint_root
+from spokewise.session import stored
 
 
 def parent_links(payments: DataFrame) -> DataFrame:
-    """(id, parent): ``parent`` is ``parent_id`` when it names an existing payment, else NULL."""
-    ids = payments.select(F.col("id").alias("parent_id"), F.lit(True).alias("__exists"))
-    return (payments.select("id", "parent_id")
-            .join(ids, "parent_id", "left")
-            .select("id", F.when(F.col("__exists"), F.col("parent_id")).alias("parent")))
-
-
-def _checkpoint(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """(id, parent): ``parent`` is ``parent_id`` when it names an existing payment, else NULL.
 
-
-# Row count up to which a loop's working set (a few short strings per row) is
-# broadcast: every round counts it anyway, so the bound is checked, not guessed.
-# Above it the join is a shuffle join that adaptive execution can split if skewed.
-BROADCAST_ROWS = 1_000_000
+    Base payments have no parent to look up.  They skip the join, in which their NULL
+    keys would all meet in one partition.
+    """
+    ids = payments.select(F.col("id").alias("parent_id"), F.lit(True).alias("__exists"))
+    linked = (payments.where(F.col("parent_id").isNotNull()).select("id", "parent_id")
+              .join(ids, "parent_id", "left")
+              .select("id", F.when(F.col("__exists"), F.col("parent_id")).alias("parent")))
+    return linked.unionByName(payments.where(F.col("parent_id").isNull())
+                              .select("id", F.col("parent_id").alias("parent")))
 
 
-def _small(df: DataFrame, rows: int) -> DataFrame:
-    return F.broadcast(df) if rows <= BROADCAST_ROWS else df
+def _round(df: DataFrame) -> DataFrame:
+    return stored(df, "payment-walk")
 
 
 def resolve_roots(links: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -63,10 +55,10 @@ def resolve_roots(links: DataFrame) -> tuple[DataFrame, DataFrame]:
     Returns ``(resolved, pending)``: resolved rows are (id, root, depth); pending
     rows (id) are the payments on or below a cycle, which reach no root.
     """
-    links = links.persist(StorageLevel.MEMORY_AND_DISK)
+    links = _round(links)
     resolved = [links.where(F.col("parent").isNull())
                 .select("id", F.col("id").alias("target"), F.lit(0).cast("bigint").alias("steps"))]
-    pending = _checkpoint(links.where(F.col("parent").isNotNull())
+    pending = _round(links.where(F.col("parent").isNotNull())
                           .select("id", F.col("parent").alias("target"),
                                   F.lit(1).cast("bigint").alias("steps")))
     remaining = pending.count()
@@ -79,10 +71,9 @@ def resolve_roots(links: DataFrame) -> tuple[DataFrame, DataFrame]:
         look = state.select(F.col("id").alias("target"), F.col("__resolved").alias("t_resolved"),
                             F.col("target").alias("t_target"), F.col("steps").alias("t_steps"))
         # after the first rounds few payments are pending: cut the lookup table down
-        # to their targets first (broadcast when the counted set is small) instead
-        # of shuffling the whole state every round
-        look = look.join(_small(pending.select("target").distinct(), remaining), "target", "left_semi")
-        moved = _checkpoint(pending.join(look, "target", "inner")
+        # to their targets first instead of shuffling the whole state every round
+        look = look.join(pending.select("target"), "target", "left_semi")
+        moved = _round(pending.join(look, "target", "inner")
                             .select("id", "t_resolved", F.col("t_target").alias("target"),
                                     (F.col("steps") + F.col("t_steps")).alias("steps")))
         newly = moved.where(F.col("t_resolved")).drop("t_resolved")
@@ -131,14 +122,14 @@ def cycle_members(links: DataFrame, candidates: DataFrame) -> DataFrame:
     ``candidates`` (id) must be closed under the parent link, as the pending set
     of :func:`resolve_roots` is; every candidate then has a parent.
     """
-    step = _checkpoint(links.join(candidates, "id", "left_semi")
+    step = _round(links.join(candidates, "id", "left_semi")
                        .select("id", F.col("parent").alias("ptr")))
-    image = _checkpoint(candidates.select("id").distinct())
+    image = _round(candidates.select("id").distinct())
     size = image.count()
     while size:
         # image <- ptr(image); ptr <- ptr o ptr (the pointer doubles its reach)
-        nxt = _checkpoint(image.join(step, "id", "inner").select(F.col("ptr").alias("id")).distinct())
-        step = _checkpoint(step.alias("a").join(step.alias("b"), F.col("a.ptr") == F.col("b.id"))
+        nxt = _round(image.join(step, "id", "inner").select(F.col("ptr").alias("id")).distinct())
+        step = _round(step.alias("a").join(step.alias("b"), F.col("a.ptr") == F.col("b.id"))
                            .select(F.col("a.id").alias("id"), F.col("b.ptr").alias("ptr")))
         new_size = nxt.count()
         image = nxt
@@ -148,12 +139,12 @@ def cycle_members(links: DataFrame, candidates: DataFrame) -> DataFrame:
     if not size:
         return image.select("id", F.lit(None).cast("bigint").alias("cycle_size"))
     # label each loop with its smallest id by doubling windows along the loop
-    state = _checkpoint(links.join(image, "id", "left_semi")
+    state = _round(links.join(image, "id", "left_semi")
                         .select("id", F.col("parent").alias("ptr"), F.col("id").alias("label")))
     while True:
         look = state.select(F.col("id").alias("ptr"), F.col("ptr").alias("p2"),
                             F.col("label").alias("l2"))
-        nxt = _checkpoint(state.join(look, "ptr", "inner")
+        nxt = _round(state.join(look, "ptr", "inner")
                           .select("id", F.col("p2").alias("ptr"), F.least("label", "l2").alias("label"),
                                   (F.col("label") != F.least("label", "l2")).alias("changed")))
         changed = nxt.where("changed").count()
@@ -180,28 +171,25 @@ def request_closures(requested: DataFrame, payments: DataFrame) -> DataFrame:
     """
     ids = payments.select(F.col("id").alias("request"))
     start = requested.select("request").where(F.col("request").isNotNull()).distinct()
-    frontier = _checkpoint(start.join(ids, "request", "left_semi")
+    frontier = _round(start.join(ids, "request", "left_semi")
                            .select("request", F.col("request").alias("member")))
     kids = payments.where(F.col("parent_id").isNotNull()).select(
         F.col("parent_id").alias("member"), F.col("id").alias("child"))
     seen = [frontier]
     size = frontier.count()
-    total = size
     while size:
         everything = seen[0]
         for part in seen[1:]:
             everything = everything.unionByName(part)
-        # a small, counted frontier is broadcast and the child index streams past it
-        # without a shuffle, so even a parent with a third of all payments as
-        # children loads no single task; a large frontier falls back to a shuffle
-        # join that adaptive execution splits when skewed
-        step = (_small(frontier, size).join(kids, "member", "inner")
+        # a small frontier is broadcast and the child index streams past it without a
+        # shuffle, so even a parent with a third of all payments as children loads no
+        # single task; a large one takes a shuffle join that adaptive execution splits
+        step = (frontier.join(kids, "member", "inner")
                 .select("request", F.col("child").alias("member")).distinct()
-                .join(_small(everything, total), ["request", "member"], "left_anti"))
-        frontier = _checkpoint(step)
+                .join(everything, ["request", "member"], "left_anti"))
+        frontier = _round(step)
         seen.append(frontier)
         size = frontier.count()
-        total += size
     out = seen[0]
     for part in seen[1:]:
         out = out.unionByName(part)

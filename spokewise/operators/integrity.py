@@ -81,11 +81,34 @@ def orphans(child: DataFrame, column: str, parent: DataFrame, parent_col: str =
 
 # ---------------------------------------------------------------- stored tables
 
+# Parents so small that Spark broadcasts their ids: all references to them take one scan.
+DIMENSIONS = ("bike_status", "stations")
+
+
+def with_missing_flags(child: DataFrame, keys: list[ForeignKey], parents: dict[str, DataFrame]) -> DataFrame:
+    """Adds ``__missing_<column>`` for each key: a non-NULL reference that names no parent row."""
+    for fk in keys:
+        ids = parents[fk.parent].select(F.col(fk.parent_column).alias("__id")).distinct().withColumn("__found", F.lit(True))
+        child = (child.join(ids, F.col(fk.column) == F.col("__id"), "left")
+                 .withColumn(f"__missing_{fk.column}", F.col(fk.column).isNotNull() & F.col("__found").isNull())
+                 .drop("__id", "__found"))
+    return child
+
 def check_foreign_keys(tables: dict[str, DataFrame],
                        keys: tuple[ForeignKey, ...] = FOREIGN_KEYS) -> DataFrame:
     """One row per (table_name, column_name, row_id) whose reference names no parent."""
     parts = []
-    for fk in keys:
+    for name in dict.fromkeys(fk.table for fk in keys):
+        small = [fk for fk in keys if fk.table == name and fk.parent in DIMENSIONS]
+        if small:
+            flagged = with_missing_flags(tables[name], small, tables)
+            bad = F.filter(F.array(*[F.struct(F.lit(fk.column).alias("column_name"),
+                                              F.when(F.col(f"__missing_{fk.column}"), F.col(fk.column)).cast("string")
+                                              .alias("value")) for fk in small]), lambda x: x["value"].isNotNull())
+            parts.append(flagged.select(F.lit(name).alias("table_name"), F.col("id").cast("string").alias("row_id"),
+                                        F.explode(bad).alias("bad"))
+                         .select("table_name", "bad.column_name", "row_id", "bad.value"))
+    for fk in (fk for fk in keys if fk.parent not in DIMENSIONS):
         child = tables[fk.table].select(F.col("id").alias("__row"), F.col(fk.column))
         bad = orphans(child, fk.column, tables[fk.parent], fk.parent_column)
         parts.append(bad.select(F.lit(fk.table).alias("table_name"), F.lit(fk.column).alias("column_name"),
@@ -108,16 +131,18 @@ def integrity_audit(tables: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for name, rules in TABLES.items():
         df = tables[name]
-        # one pass per table: rows per id (for the key rule) plus NULL and length
-        # failures, partially aggregated by id, then summed into one row
+        # one pass per table counts NULLs, lengths and references to the small parents;
+        # only the ids are grouped, for the key rule
+        small = [fk for fk in FOREIGN_KEYS if fk.table == name and fk.parent in DIMENSIONS]
         checks = {f"required|{c}": F.col(c).isNull() for c in rules.required}
-        checks.update({f"length|{c}": F.char_length(c) > TEXT_LIMIT for c in rules.text_columns})
-        per_id = df.groupBy(rules.key).agg(F.count(F.lit(1)).alias("__n"),
-                                           *[F.count_if(cond).alias(a) for a, cond in checks.items()])
-        totals = per_id.agg(
-            F.coalesce(F.sum(F.when(F.col(rules.key).isNull() | (F.col("__n") > 1), F.col("__n"))),
-                       F.lit(0)).alias(f"primary_key|{rules.key}"),
-            *[F.coalesce(F.sum(a), F.lit(0)).alias(a) for a in checks])
+        checks |= {f"length|{c}": F.char_length(c) > TEXT_LIMIT for c in rules.text_columns}
+        checks |= {f"foreign_key|{fk.column}": F.col(f"__missing_{fk.column}") for fk in small}
+        totals = with_missing_flags(df, small, tables).agg(*[F.count_if(cond).alias(a) for a, cond in checks.items()])
+        repeated = (df.groupBy(rules.key).agg(F.count(F.lit(1)).alias("__n"))
+                    .where(F.col(rules.key).isNull() | (F.col("__n") > 1)))
+        parts.append(repeated.agg(F.coalesce(F.sum("__n"), F.lit(0)).alias("violations")).select(
+            F.lit(name).alias("table_name"), F.lit("primary_key").alias("rule"), F.lit(rules.key).alias("column_name"),
+            "violations"))
         stack = ", ".join(f"'{a.split('|')[0]}', '{a.split('|')[1]}', CAST(`{a}` AS BIGINT)"
                           for a in totals.columns)
         parts.append(totals.selectExpr(
@@ -128,7 +153,7 @@ def integrity_audit(tables: dict[str, DataFrame]) -> DataFrame:
                                            F.col("count"))), F.lit(0)).alias("violations"))
     parts.append(un.select(F.lit("bike_status").alias("table_name"), F.lit("unique_name").alias("rule"),
                            F.lit("name").alias("column_name"), "violations"))
-    for fk in FOREIGN_KEYS:
+    for fk in (fk for fk in FOREIGN_KEYS if fk.parent not in DIMENSIONS):
         child = tables[fk.table].select(F.col(fk.column))
         bad = orphans(child, fk.column, tables[fk.parent], fk.parent_column)
         parts.append(bad.agg(F.count(F.lit(1)).alias("violations"))

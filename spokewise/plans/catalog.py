@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spokewise.schema import CREATE_ORDER, DROP_ORDER
+from spokewise.schema import CREATE_ORDER, DROP_ORDER, schema_of
+from spokewise.sources.tables import table_path
 
 # The three standard status labels, in the order they are seeded.
 STANDARD_STATUSES = ("Available", "Borrowed", "OutOfOrder")
@@ -108,6 +109,14 @@ def create_tables(spark: SparkSession, database: str, location: str, tables: dic
     return made
 
 
+def register_tables(spark: SparkSession, database: str, location: str, tables_dir: str) -> None:
+    """Put the five stored tables into the catalog where they lie, parents first; copies nothing."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
+    for name in CREATE_ORDER:
+        spark.catalog.createTable(f"{database}.{name}", path=table_path(tables_dir, name), source="parquet",
+                                  schema=schema_of(name))
+
+
 def drop_tables(spark: SparkSession, database: str) -> DataFrame:
     """Drop the five rental tables, children before parents; returns (step, table_name)."""
     steps = []

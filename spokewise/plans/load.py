@@ -9,10 +9,10 @@ ids repeated inside the file, ids already stored), so they are checked for all
 files at once, set-based.  One rule depends on order: a file is also rejected
 when one of its ids was loaded by an *earlier accepted* file.  Instead of one
 Spark job per file, :func:`decide_files` settles that rule with a short loop
-over the (small) set of ids that occur in more than one file: each round, a
+over the (small) set of ids that occur in more than one file: each step, a
 file whose shared ids are all first claimed by itself is accepted, and a file
-sharing an id with an earlier accepted file is rejected.  The earliest open file
-is always decided, and in practice all are decided in one or two rounds.
+sharing an id with an earlier accepted file is rejected.  Several steps run
+between two writes, and settled files and ids leave the working set.
 
 The merge (upsert) path keeps the newest version of each rental by
 ``updated_at``; only rentals touched by arriving files are regrouped, the rest of
@@ -23,28 +23,44 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokewise.functions.audit import stamp_audit_times
 from spokewise.operators.integrity import batch_violations
 from spokewise.schema import TABLES
-from spokewise.session import checkpoint_root
+from spokewise.session import stored as write_and_read
 from spokewise.sources.tables import append_rows
 
 REPORT_SCHEMA = "batch_id bigint, accepted boolean, rows_added bigint"
 
 
-def _ckpt(df: DataFrame) -> DataFrame:
-    """Cut the lineage of a loop round: write it to the shared checkpoint folder."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+# Decision steps between two writes.  Each step settles at least one file of every chain
+# of files that share ids.
+STEPS_PER_WRITE = 8
 
 
 def _keep(df: DataFrame) -> DataFrame:
-    """Keep a result that several later steps read (recomputed from files if lost)."""
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    """A result that several later steps read, written to the scratch folder."""
+    return write_and_read(df, "load")
+
+
+def _decide_step(claims: DataFrame) -> DataFrame:
+    """One step over ``claims`` (batch_id, id, status): files A(ccepted), R(ejected) or U(ndecided).
+
+    An undecided file is rejected if an earlier accepted file has one of its ids, and
+    accepted if no earlier file that may still load has any of them.  The windows hold one
+    file's shared ids or one id's files, both small.
+    """
+    by_id, by_file = Window.partitionBy("id"), Window.partitionBy("batch_id")
+    status, batch = F.col("status"), F.col("batch_id")
+    return (claims
+            .withColumn("__live", F.min(F.when(status != "R", batch)).over(by_id))
+            .withColumn("__accepted", F.min(F.when(status == "A", batch)).over(by_id))
+            .withColumn("__hit", F.coalesce(F.max(F.col("__accepted") < batch).over(by_file), F.lit(False)))
+            .withColumn("__first", F.min(F.coalesce(F.col("__live") == batch, F.lit(False))).over(by_file))
+            .select("batch_id", "id", F.when(status != "U", status).when(F.col("__hit"), "R")
+                    .when(F.col("__first"), "A").otherwise("U").alias("status")))
 
 
 def decide_files(files: DataFrame, rejected: DataFrame, ids: DataFrame) -> DataFrame:
@@ -56,34 +72,24 @@ def decide_files(files: DataFrame, rejected: DataFrame, ids: DataFrame) -> DataF
     accepted file.
     """
     rejected = rejected.select("batch_id").distinct()
-    shared = (ids.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("id"))
-    incidence = _keep(ids.join(shared, "id", "left_semi").select("batch_id", "id"))
-    status = _keep(files.select("batch_id").distinct()
-                   .join(rejected.withColumn("__bad", F.lit(True)), "batch_id", "left")
-                   .join(incidence.select("batch_id").distinct().withColumn("__shared", F.lit(True)),
-                         "batch_id", "left")
-                   .select("batch_id",
-                           F.when(F.col("__bad"), F.lit("R"))
-                           .when(F.col("__shared").isNull(), F.lit("A"))
-                           .otherwise(F.lit("U")).alias("status")))
-    open_files = status.where(F.col("status") == "U").count()
-    while open_files:
-        inc = incidence.join(status, "batch_id", "inner")
-        per_id = inc.groupBy("id").agg(
-            F.min(F.when(F.col("status") != "R", F.col("batch_id"))).alias("first_live"),
-            F.min(F.when(F.col("status") == "A", F.col("batch_id"))).alias("first_accepted"))
-        per_file = (inc.where(F.col("status") == "U").join(per_id, "id", "inner")
-                    .groupBy("batch_id")
-                    .agg(F.max((F.col("first_accepted") < F.col("batch_id")).cast("int")).alias("hit"),
-                         F.min((F.col("first_live") == F.col("batch_id")).cast("int")).alias("first")))
-        decided = per_file.select("batch_id", F.when(F.col("hit") == 1, F.lit("R"))
-                                  .when(F.col("first") == 1, F.lit("A")).otherwise(F.lit("U")).alias("status"))
-        status = _ckpt(status.where(F.col("status") != "U").unionByName(decided))
-        left = status.where(F.col("status") == "U").count()
-        if left >= open_files:
-            raise RuntimeError("file decisions made no progress")
-        open_files = left
-    return status.select("batch_id", (F.col("status") == "A").alias("accepted"))
+    open_ids = ids.join(rejected, "batch_id", "left_anti")
+    shared = open_ids.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("id")
+    claims = _keep(open_ids.join(shared, "id", "left_semi").select("batch_id", "id", F.lit("U").alias("status")))
+    late = [rejected]
+    while not claims.isEmpty():
+        for _ in range(STEPS_PER_WRITE):
+            claims = _decide_step(claims)
+        claims = _keep(claims)
+        late.append(claims.where(F.col("status") == "R").select("batch_id").distinct())
+        # only ids that an undecided file claims matter from here on, and no rejected file
+        waiting = claims.where(F.col("status") == "U").select("id").distinct()
+        claims = claims.where(F.col("status") != "R").join(waiting, "id", "left_semi")
+    gone = late[0]
+    for part in late[1:]:
+        gone = gone.unionByName(part)
+    return (files.select("batch_id").distinct()
+            .join(gone.distinct().withColumn("__bad", F.lit(True)), "batch_id", "left")
+            .select("batch_id", F.col("__bad").isNull().alias("accepted")))
 
 
 def _load(batch: DataFrame, table: str, stored: DataFrame, parents: dict[str, DataFrame],
@@ -109,14 +115,12 @@ def _load(batch: DataFrame, table: str, stored: DataFrame, parents: dict[str, Da
                         F.col("id").alias("row_id")).distinct())
         (violations.unionByName(late.select(*violations.columns))
          .select(F.lit(table_label).alias("table_name"), "batch_id", "rule", "column_name", "row_id")
-         .write.mode("errorifexists" if mode == "append" else mode).parquet(violations_path))
+         .write.mode(mode).parquet(violations_path))
     counts = accepted.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n"))
-    report = _ckpt(decisions.join(counts, "batch_id", "left")
+    report = _keep(decisions.join(counts, "batch_id", "left")
                    .select("batch_id", "accepted",
                            F.when(F.col("accepted"), F.coalesce("n", F.lit(0))).otherwise(F.lit(0))
                            .cast("bigint").alias("rows_added")))
-    for kept in (decisions, violations, rows):
-        kept.unpersist()
     return report
 
 

@@ -25,7 +25,7 @@ from spokewise.functions.audit import ntz_literal
 from spokewise.functions.patterns import like
 from spokewise.operators.fines import fine_totals
 from spokewise.operators.joins import left_join_nullable
-from spokewise.session import checkpoint_root
+from spokewise.session import stored
 
 REPORT_COLUMNS = ("history_id", "student_id", "borrow_date", "return_date", "bike_id", "lot_no",
                   "license_plate", "status_name", "station_name", "payment_id", "total_fine")
@@ -98,9 +98,7 @@ def search_histories(histories: DataFrame, bikes: DataFrame, bike_status: DataFr
         h = h.join(st.where(like("station_name", station, case_sensitive)), "station_id", "inner")
     if lot_no is not None:
         h = h.join(b.where(like("lot_no", lot_no, case_sensitive)), "bike_id", "inner")
-    rows = take_page(h, "history_id", page, page_size)
-    checkpoint_root(rows.sparkSession)
-    rows = rows.checkpoint(eager=True)
+    rows = stored(take_page(h, "history_id", page, page_size), "page")
 
     if station is None:
         rows = rows.join(st, "station_id", "left")

@@ -1,9 +1,9 @@
 """Session settings and the shared scratch location used by iterative jobs.
 
-Iterative jobs (tree walks, batch loads) cut their lineage with
-``DataFrame.checkpoint()``.  The checkpoint folder must be one every executor
-can reach, so it is taken from the session (``spark.checkpoint.dir`` or the
-SparkContext's checkpoint dir).  Only a local-mode session without one gets a
+Iterative jobs (tree walks, batch loads) write each round's result as a table
+(:func:`stored`).  The scratch folder must be one every executor can reach, so it
+is taken from the session (``spark.checkpoint.dir`` or the SparkContext's
+checkpoint dir).  Only a local-mode session without one gets a
 fresh temporary folder; a cluster session without one is an error.
 """
 
@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a production session should carry; tests and the benchmark use them too.
 RECOMMENDED_CONF = {
@@ -91,3 +91,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, never-used folder name below the shared checkpoint folder."""
     root = checkpoint_root(spark)
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet below the scratch folder, and read back.
+
+    Later steps and lost executors don't repeat its work, and Spark knows its real
+    size, so its own threshold decides whether a join broadcasts it.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

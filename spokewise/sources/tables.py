@@ -27,6 +27,15 @@ def read_path(spark: SparkSession, name: str, *paths: str) -> DataFrame:
     return spark.read.schema(schema_of(name)).parquet(*paths)
 
 
+def table_with_loads(spark: SparkSession, name: str, tables_dir: str, *load_dirs: str) -> DataFrame:
+    """The stored rows of a table and the rows that loads have added in other folders, as one table."""
+    paths = [table_path(folder, name) for folder in load_dirs]
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    loaded = [p for p in paths if hadoop(p).getFileSystem(conf).exists(hadoop(p))]
+    return read_path(spark, name, table_path(tables_dir, name), *loaded)
+
+
 def load_tables(spark: SparkSession, tables_dir: str, *names: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, tables_dir, name) for name in names}
 

@@ -92,6 +92,11 @@ def read_report(spark: SparkSession, report: str) -> DataFrame:
             .select("batch_id", "accepted", "rows_added"))
 
 
+def current_histories(stored: DataFrame, target: str) -> DataFrame:
+    """The whole rental table: the stored rows and those the stream has added."""
+    return stored.unionByName(read_loaded(stored.sparkSession, target))
+
+
 def read_loaded(spark: SparkSession, target: str) -> DataFrame:
     """Every rental row the stream has appended."""
     return (spark.read.schema(HISTORIES).option("recursiveFileLookup", "true")

@@ -107,3 +107,22 @@ def test_decide_files_orders_claims(spark):
     got = {r.batch_id: r.accepted for r in load.decide_files(files, rejected, ids).collect()}
     # 1 is bad, so 2 claims "a"; 3 shares "a" with accepted 2; 4 is free since 3 was rejected
     assert got == {1: False, 2: True, 3: False, 4: True, 5: True}
+
+
+def test_long_chains_of_files_take_few_writes(spark, monkeypatch):
+    # each file shares an id with the next one
+    n = 50
+    rows = [(b, f"id-{b}") for b in range(n)] + [(b, f"id-{b - 1}") for b in range(1, n)]
+    claims = spark.createDataFrame(rows, "batch_id bigint, id string")
+    bad = {0, 17}
+    written = []
+    monkeypatch.setattr(load, "write_and_read", lambda df, name, write=load.write_and_read: (written.append(name), write(df, name))[1])
+    got = {r.batch_id: r.accepted for r in load.decide_files(
+        claims.select("batch_id"), spark.createDataFrame([(b,) for b in bad], "batch_id bigint"), claims).collect()}
+    loaded, expected = set(), {}
+    for b in range(n):
+        own = {i for x, i in rows if x == b}
+        expected[b] = b not in bad and not own & loaded
+        loaded |= own if expected[b] else set()
+    assert got == expected
+    assert len(written) <= 10
