@@ -9,9 +9,12 @@ list the documents that end in a sequence and where.
 
 from __future__ import annotations
 
+import os
 import re
 import uuid
+from array import array
 from collections.abc import Iterator
+from functools import cache
 from zlib import crc32
 
 import numpy as np
@@ -38,28 +41,28 @@ class WordEncoder:
 
     The vocabulary's pre-tokenizer starts a new piece at every space that follows another
     character than white space, so texts can be cut there.  Where white space surrounds a
-    space, the text is encoded whole.
+    space, the text is encoded whole, and so is one with the character by which texts are cut.
     """
 
-    unsafe = re.compile(r"\s (?:\s|$)").search
+    unsafe = re.compile(r"\s (?:\s|$)|\0").search
 
     def __init__(self, tokenizer_path: str, id_type: np.dtype):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")    # Spark runs a worker for each core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
-        self.id_type = id_type
+        self.code = id_type.char
         self.known: dict[str, bytes] = {}
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, self.id_type).tobytes()
+        return [array(self.code, e.ids).tobytes()
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, text: str) -> bytes:
         if self.unsafe(text) or any(s in text for s in self.special):
             return self._encode([text])[0]
-        first, *rest = text.split(" ")
-        words = [first, *[" " + w for w in rest]] if first else [" " + w for w in rest]
+        words = text.replace(" ", "\0 ").split("\0")
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
         if new := [w for w in set(words) if w not in self.known]:
@@ -67,6 +70,12 @@ class WordEncoder:
         return b"".join(map(self.known.__getitem__, words))
 
 
+@cache
+def encoder_for(tokenizer_path: str, id_type: np.dtype) -> WordEncoder:
+    """One encoder per Python worker, so that a task profits from the words of those before it."""
+    return WordEncoder(tokenizer_path, id_type)
+
+
 class SequenceWriter:
     """Writes documents' ids to one file as equal-length sequences."""
 
@@ -129,7 +138,7 @@ def write_token_files(documents: DataFrame, tokenizer_path: str, folder: str) ->
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, writer = TaskContext.get().partitionId(), None
-        encoder = WordEncoder(tokenizer_path, id_type)
+        encoder = encoder_for(tokenizer_path, id_type)
         path = f"{folder}/ids-{part:06d}-{uuid.uuid4().hex}.arrow"
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -142,7 +151,7 @@ def write_token_files(documents: DataFrame, tokenizer_path: str, folder: str) ->
                                                         ("n_ids", pa.int64()), ("n_docs", pa.int64())]))
 
     ordered = (documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-               .repartitionByRange("doc_id", "text").sortWithinPartitions("doc_id", "text"))
+               .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text"))
     return stored(ordered.mapInArrow(write, MANIFEST), "token-files")
 
 
