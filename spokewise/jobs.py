@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokewise.functions.audit import stamp_audit_times as stamp_times
 from spokewise.operators import fines, fleet, histories as hist, integrity
-from spokewise.plans import catalog, load, report
+from spokewise.plans import activity, catalog, load, report
 from spokewise.schema import BIKE_SOURCE_NAMES
 from spokewise.session import scratch_path, stored
 from spokewise.sources.tables import (append_rows, load_tables, read_path, read_table, table_with_loads,
@@ -426,3 +426,37 @@ def merge_histories(spark: SparkSession, tables_dir: str, target_dir: str | None
 def nest_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every rental with its bike, status, fine and station as nested, possibly NULL, structs."""
     return report.nest_history(**_report_tables(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- usage reports
+
+def histories_after_id(spark: SparkSession, tables_dir: str,
+                       last_id: str | None = "80000000-0000-4000-8000-000000000000", page_size: int = 50) -> DataFrame:
+    """The next rentals of the report behind the last id that a reader has seen."""
+    return report.histories_after(**_report_tables(spark, tables_dir), last_id=last_id, page_size=page_size)
+
+
+def status_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bikes and rentals per status label."""
+    return activity.status_usage(**load_tables(spark, tables_dir, "bike_status", "bikes", "histories"))
+
+
+def payment_tree_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per base payment, broken chain or loop: the payments that lead there."""
+    from spokewise.operators.hierarchy import tree_integrity
+    return tree_integrity(_payments(spark, tables_dir))
+
+
+def unrecorded_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open rentals whose bike has been lent again since."""
+    return activity.unrecorded_returns(read_table(spark, tables_dir, "histories"))
+
+
+def student_fines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rentals and fines of each student."""
+    return activity.student_fines(**load_tables(spark, tables_dir, "histories", "payments"))
+
+
+def monthly_station_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rentals, students, bikes and fines of each station and month."""
+    return activity.monthly_station_report(**load_tables(spark, tables_dir, "histories", "stations", "payments"))

@@ -110,31 +110,22 @@ def fine_totals(payments: DataFrame, only: DataFrame | None = None) -> DataFrame
     return r.select("payment_id", (F.col("overtime_fine") + F.col("defect_fine")).alias("total_fine"))
 
 
-# Reference SQL (DuckDB) for the rollups.  It keeps the join-then-group form on
-# purpose, so it checks the aggregate-then-join plan above independently.
-FINE_ROLLUP_SQL = """
+# Reference SQL (DuckDB) for the rollups: a payment's own fines, plus a separate sum for each parent.
+_ROLLUP_SQL = """
 SELECT p.id AS payment_id,
-       CAST(max(coalesce(p.overtime_fine, 0)) + coalesce(sum(c.overtime_fine), 0) AS BIGINT) AS overtime_fine,
-       CAST(max(coalesce(p.defect_fine, 0)) + coalesce(sum(c.defect_fine), 0) AS BIGINT) AS defect_fine
-FROM payments p JOIN payments c ON p.id = c.parent_id
-GROUP BY p.id
+       CAST(coalesce(p.overtime_fine, 0) + coalesce(c.overtime, 0) AS BIGINT) AS overtime_fine,
+       CAST(coalesce(p.defect_fine, 0) + coalesce(c.defect, 0) AS BIGINT) AS defect_fine
+FROM payments p {join} JOIN (
+  SELECT parent_id, sum(overtime_fine) AS overtime, sum(defect_fine) AS defect
+  FROM payments GROUP BY parent_id
+) c ON c.parent_id = p.id
 """
 
-FINE_TOTALS_SQL = """
-SELECT p.id AS payment_id,
-       CAST(max(coalesce(p.overtime_fine, 0)) + coalesce(sum(c.overtime_fine), 0)
-          + max(coalesce(p.defect_fine, 0)) + coalesce(sum(c.defect_fine), 0) AS BIGINT) AS total_fine
-FROM payments p JOIN payments c ON p.id = c.parent_id
-GROUP BY p.id
-"""
+FINE_ROLLUP_SQL = _ROLLUP_SQL.format(join="")
 
-FINE_ROLLUP_WITH_CHILDLESS_SQL = """
-SELECT p.id AS payment_id,
-       CAST(max(coalesce(p.overtime_fine, 0)) + coalesce(sum(c.overtime_fine), 0) AS BIGINT) AS overtime_fine,
-       CAST(max(coalesce(p.defect_fine, 0)) + coalesce(sum(c.defect_fine), 0) AS BIGINT) AS defect_fine
-FROM payments p LEFT JOIN payments c ON p.id = c.parent_id
-GROUP BY p.id
-"""
+FINE_ROLLUP_WITH_CHILDLESS_SQL = _ROLLUP_SQL.format(join="LEFT")
+
+FINE_TOTALS_SQL = f"SELECT payment_id, overtime_fine + defect_fine AS total_fine FROM ({FINE_ROLLUP_SQL})"
 
 BASE_FINES_SQL = """
 SELECT id AS payment_id, coalesce(overtime_fine, 0) AS base_overtime_fine,

@@ -117,7 +117,7 @@ def deep_fine_rollup(payments: DataFrame) -> DataFrame:
 
 
 def cycle_members(links: DataFrame, candidates: DataFrame) -> DataFrame:
-    """(id, cycle_size) for the payments lying on a cycle.
+    """(id, label, cycle_size) for the payments lying on a cycle; ``label`` is its smallest id.
 
     ``candidates`` (id) must be closed under the parent link, as the pending set
     of :func:`resolve_roots` is; every candidate then has a parent.
@@ -137,7 +137,7 @@ def cycle_members(links: DataFrame, candidates: DataFrame) -> DataFrame:
             break
         size = new_size
     if not size:
-        return image.select("id", F.lit(None).cast("bigint").alias("cycle_size"))
+        return image.select("id", F.col("id").alias("label"), F.lit(None).cast("bigint").alias("cycle_size"))
     # label each loop with its smallest id by doubling windows along the loop
     state = _round(links.join(image, "id", "left_semi")
                         .select("id", F.col("parent").alias("ptr"), F.col("id").alias("label")))
@@ -152,7 +152,7 @@ def cycle_members(links: DataFrame, candidates: DataFrame) -> DataFrame:
         if not changed:
             break
     sizes = state.groupBy("label").agg(F.count(F.lit(1)).alias("cycle_size"))
-    return state.join(sizes, "label").select("id", "cycle_size")
+    return state.join(sizes, "label").select("id", "label", "cycle_size")
 
 
 def find_payment_cycles(payments: DataFrame) -> DataFrame:
@@ -162,6 +162,29 @@ def find_payment_cycles(payments: DataFrame) -> DataFrame:
     return cycle_members(links, looped).select(F.col("id").alias("payment_id"), "cycle_size")
 
 
+def tree_integrity(payments: DataFrame) -> DataFrame:
+    """Where each payment's chain of parents ends, summed up per end.
+
+    Returns head_id, state, payments and damaged_adjustments.  A chain ends at a base payment
+    (sound), at a payment whose parent does not exist (missing_parent) or in a loop, which
+    its smallest id stands for.  Cutting each loop above that payment turns everything on
+    and below it into a tree, which a second walk resolves.
+    """
+    links = _round(parent_links(payments))
+    roots, looped = resolve_roots(links)
+    heads = cycle_members(links, looped).where(F.col("id") == F.col("label")).select("id", F.lit(True).alias("__head"))
+    cut = (links.join(looped, "id", "left_semi").join(heads, "id", "left")
+           .select("id", F.when(F.col("__head").isNull(), F.col("parent")).alias("parent")))
+    loops, _ = resolve_roots(cut)
+    tops = payments.select(F.col("id").alias("root"), F.when(F.col("parent_id").isNull(), "sound")
+                           .otherwise("missing_parent").alias("state"))
+    ends = (roots.groupBy("root").agg(F.count(F.lit(1)).alias("payments")).join(tops, "root")
+            .unionByName(loops.groupBy("root").agg(F.count(F.lit(1)).alias("payments")).withColumn("state", F.lit("loop"))))
+    return ends.select(F.col("root").alias("head_id"), "state", "payments",
+                       F.when(F.col("state") == "sound", 0).otherwise(F.col("payments")).cast("bigint")
+                       .alias("damaged_adjustments"))
+
+
 def request_closures(requested: DataFrame, payments: DataFrame) -> DataFrame:
     """(request, member): every payment at or below each requested payment.
 
@@ -169,10 +192,17 @@ def request_closures(requested: DataFrame, payments: DataFrame) -> DataFrame:
     payment id start a closure.  Children are rows whose ``parent_id`` equals a
     member's id exactly; a loop adds each payment once and the walk ends.
     """
-    ids = payments.select(F.col("id").alias("request"))
-    start = requested.select("request").where(F.col("request").isNotNull()).distinct()
-    frontier = _round(start.join(ids, "request", "left_semi")
-                           .select("request", F.col("request").alias("member")))
+    return payments_below(requested.select("request", F.col("request").alias("member")), payments)
+
+
+def payments_below(named: DataFrame, payments: DataFrame) -> DataFrame:
+    """(request, member): every payment that a request names, and all below these, each once.
+
+    ``named`` holds (request, member); a request may name several payments.
+    """
+    ids = payments.select(F.col("id").alias("member"))
+    start = named.where(F.col("request").isNotNull() & F.col("member").isNotNull()).distinct()
+    frontier = _round(start.join(ids, "member", "left_semi").select("request", "member"))
     kids = payments.where(F.col("parent_id").isNotNull()).select(
         F.col("parent_id").alias("member"), F.col("id").alias("child"))
     seen = [frontier]
@@ -250,6 +280,28 @@ WHERE t.root_id IS NOT NULL
 GROUP BY t.root_id
 """
 
+TREE_INTEGRITY_SQL = """
+WITH RECURSIVE walk(start, node, path) AS (
+  SELECT id, id, [id] FROM payments
+  UNION ALL
+  SELECT w.start, p.parent_id, list_append(w.path, p.parent_id)
+  FROM walk w JOIN payments p ON p.id = w.node JOIN payments q ON q.id = p.parent_id
+  WHERE NOT list_contains(w.path, p.parent_id)
+),
+ends AS (
+  SELECT w.start, p.parent_id, w.node, list_position(w.path, p.parent_id) AS back, w.path
+  FROM walk w JOIN payments p ON p.id = w.node
+  QUALIFY row_number() OVER (PARTITION BY w.start ORDER BY len(w.path) DESC) = 1
+),
+heads AS (
+  SELECT CASE WHEN back > 0 THEN list_min(path[back:]) ELSE node END AS head_id,
+         CASE WHEN back > 0 THEN 'loop' WHEN parent_id IS NULL THEN 'sound' ELSE 'missing_parent' END AS state
+  FROM ends
+)
+SELECT head_id, state, count(*) AS payments, CASE WHEN state = 'sound' THEN 0 ELSE count(*) END AS damaged_adjustments
+FROM heads GROUP BY head_id, state
+"""
+
 FIND_PAYMENT_CYCLES_SQL = """
 WITH RECURSIVE links AS (
   SELECT p.id, CASE WHEN q.id IS NOT NULL THEN p.parent_id END AS parent

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from spokewise.functions.audit import ntz_literal
 from spokewise.functions.patterns import like
-from spokewise.operators.fines import fine_totals
+from spokewise.operators.fines import FINE_TOTALS_SQL, fine_totals
 from spokewise.operators.joins import left_join_nullable
 
 
@@ -102,14 +102,8 @@ SELECT h.id AS history_id, h.station_id, s.name AS station_name, s.location AS s
 FROM histories h LEFT JOIN stations s ON h.station_id = s.id
 """
 
-HISTORIES_WITH_FINE_SQL = """
-WITH totals AS (
-  SELECT p.id AS payment_id,
-         CAST(max(coalesce(p.overtime_fine, 0)) + coalesce(sum(c.overtime_fine), 0)
-            + max(coalesce(p.defect_fine, 0)) + coalesce(sum(c.defect_fine), 0) AS BIGINT) AS total_fine
-  FROM payments p JOIN payments c ON p.id = c.parent_id
-  GROUP BY p.id
-)
+HISTORIES_WITH_FINE_SQL = f"""
+WITH totals AS ({FINE_TOTALS_SQL})
 SELECT h.id AS history_id, h.payment_id, t.total_fine
 FROM histories h LEFT JOIN totals t ON h.payment_id = t.payment_id
 """

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from spokewise.functions.paging import check_page, take_page
 from spokewise.functions.audit import ntz_literal
 from spokewise.functions.patterns import like
-from spokewise.operators.fines import fine_totals
+from spokewise.operators.fines import FINE_TOTALS_SQL, fine_totals
 from spokewise.operators.joins import left_join_nullable
 from spokewise.session import stored
 
@@ -98,11 +98,33 @@ def search_histories(histories: DataFrame, bikes: DataFrame, bike_status: DataFr
         h = h.join(st.where(like("station_name", station, case_sensitive)), "station_id", "inner")
     if lot_no is not None:
         h = h.join(b.where(like("lot_no", lot_no, case_sensitive)), "bike_id", "inner")
-    rows = stored(take_page(h, "history_id", page, page_size), "page")
+    return _complete_page(take_page(h, "history_id", page, page_size), bikes, bike_status, stations, payments)
 
-    if station is None:
+
+def histories_after(histories: DataFrame, bikes: DataFrame, bike_status: DataFrame, stations: DataFrame,
+                    payments: DataFrame, *, last_id: str | None = None, page_size: int = 20) -> DataFrame:
+    """The next ``page_size`` rentals of the report behind ``last_id``, in history id order.
+
+    Passing on each page's last id reads the whole report without gaps or repeats.  The id is a
+    filter of the scan, so a late page costs no more than the first.
+    """
+    check_page(1, page_size)
+    h = histories.select(F.col("id").alias("history_id"), "student_id", "borrow_date",
+                         "return_date", "bike_id", "status_id", "station_id", "payment_id")
+    if last_id is not None:
+        h = h.where(F.col("history_id") > last_id)
+    return _complete_page(take_page(h, "history_id", 1, page_size), bikes, bike_status, stations, payments)
+
+
+def _complete_page(rows: DataFrame, bikes: DataFrame, bike_status: DataFrame, stations: DataFrame,
+                   payments: DataFrame) -> DataFrame:
+    """Joins those sides of the report that the page's rows don't have yet."""
+    rows = stored(rows, "page")
+    b = bikes.select(F.col("id").alias("bike_id"), "lot_no", "license_plate")
+    st = stations.select(F.col("id").alias("station_id"), F.col("name").alias("station_name"))
+    if "station_name" not in rows.columns:
         rows = rows.join(st, "station_id", "left")
-    if lot_no is None:
+    if "lot_no" not in rows.columns:
         rows = rows.join(b, "bike_id", "left")
     s = bike_status.select(F.col("id").alias("status_id"), F.col("name").alias("status_name"))
     rows = rows.join(s, "status_id", "left")
@@ -114,14 +136,8 @@ def search_histories(histories: DataFrame, bikes: DataFrame, bike_status: DataFr
 
 # Reference SQL (DuckDB) for the report.  It joins first and groups the payment
 # hierarchy inside the fine subquery, the other way round from the plan above.
-HISTORY_REPORT_SQL = """
-WITH totals AS (
-  SELECT p.id AS payment_id,
-         CAST(max(coalesce(p.overtime_fine, 0)) + coalesce(sum(c.overtime_fine), 0)
-            + max(coalesce(p.defect_fine, 0)) + coalesce(sum(c.defect_fine), 0) AS BIGINT) AS total_fine
-  FROM payments p JOIN payments c ON p.id = c.parent_id
-  GROUP BY p.id
-)
+HISTORY_REPORT_SQL = f"""
+WITH totals AS ({FINE_TOTALS_SQL})
 SELECT h.id AS history_id, h.student_id, h.borrow_date, h.return_date, h.bike_id,
        b.lot_no, b.license_plate, s.name AS status_name, st.name AS station_name,
        h.payment_id, t.total_fine
@@ -156,6 +172,11 @@ SELECT * FROM ({HISTORY_REPORT_SQL}) r
 ORDER BY history_id LIMIT 20
 """
 
+HISTORIES_AFTER_SQL = f"""
+SELECT * FROM ({HISTORY_REPORT_SQL}) WHERE history_id > '80000000-0000-4000-8000-000000000000'
+ORDER BY history_id LIMIT 50
+"""
+
 PAGE_HISTORIES_SQL = f"""
 SELECT * FROM ({HISTORY_REPORT_SQL}) r
 ORDER BY history_id LIMIT 50 OFFSET 100

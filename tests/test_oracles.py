@@ -7,7 +7,7 @@ import pytest
 from spokewise import jobs
 from spokewise.functions import audit
 from spokewise.operators import cascade, entity, fines, fleet, hierarchy, histories, integrity
-from spokewise.plans import catalog, report
+from spokewise.plans import activity, catalog, report
 from spokewise.sources import tables
 from tests.helpers import duck_for, rows_of, sql_rows
 
@@ -58,6 +58,12 @@ CASES = {
     "stamp_audit_times": (jobs.stamp_audit_times, audit.STAMP_AUDIT_TIMES_SQL),
     "project_entity": (jobs.project_entity, entity.PROJECT_ENTITY_SQL),
     "scan_table": (jobs.scan_table, tables.SCAN_TABLE_SQL),
+    "histories_after_id": (jobs.histories_after_id, report.HISTORIES_AFTER_SQL),
+    "status_usage": (jobs.status_usage, activity.STATUS_USAGE_SQL),
+    "payment_tree_integrity": (jobs.payment_tree_integrity, hierarchy.TREE_INTEGRITY_SQL),
+    "unrecorded_returns": (jobs.unrecorded_returns, activity.UNRECORDED_RETURNS_SQL),
+    "student_fines": (jobs.student_fines, activity.STUDENT_FINES_SQL),
+    "monthly_station_report": (jobs.monthly_station_report, activity.MONTHLY_STATION_REPORT_SQL),
     "payment_tree": (jobs.payment_tree, hierarchy.PAYMENT_TREE_SQL),
     "deep_fine_rollup": (jobs.deep_fine_rollup, hierarchy.DEEP_FINE_ROLLUP_SQL),
     "find_payment_cycles": (jobs.find_payment_cycles, hierarchy.FIND_PAYMENT_CYCLES_SQL),

@@ -81,21 +81,22 @@ def _like_regex(pattern: str, case_sensitive: bool) -> re.Pattern:
 
 
 CHARS = st.sampled_from(list("aAbB-_% éÉ\\"))
-# pattern pieces: plain characters, the two wildcards, and the three valid escapes
-TOKENS = st.sampled_from(["a", "A", "b", "-", " ", "é", "É", "%", "_", "\\%", "\\_", "\\\\"])
-PATTERNS = st.lists(TOKENS, min_size=1, max_size=4).map("".join)
+# any characters, so a backslash comes before each of them and at the end
+PATTERNS = st.text(CHARS, min_size=1, max_size=5)
 
 
 @settings(max_examples=5, deadline=None)
 @given(st.lists(st.tuples(st.text(CHARS, max_size=6), PATTERNS), min_size=20, max_size=40))
 def test_like_semantics_match_a_regex_translation(spark, pairs):
     """Whole-value match, % and _ wildcards, backslash escapes, case folded on request."""
-    df = spark.createDataFrame(pairs, "value string, pattern string")
-    got = df.select("value", "pattern", F.expr("value LIKE pattern").alias("cs"),
-                    F.expr("value ILIKE pattern").alias("ci")).collect()
+    df = spark.createDataFrame([(v,) for v, _ in pairs], "value string")
+    patterns = sorted({p for _, p in pairs})
+    got = df.select("value", *[like("value", p, exact).alias(f"{i}{exact}") for i, p in enumerate(patterns)
+                               for exact in (True, False)]).collect()
     for r in got:
-        assert r.cs == (_like_regex(r.pattern, True).fullmatch(r.value) is not None), (r.value, r.pattern)
-        assert r.ci == (_like_regex(r.pattern.lower(), True).fullmatch(r.value.lower()) is not None)
+        for i, p in enumerate(patterns):
+            assert r[f"{i}True"] == (_like_regex(p, True).fullmatch(r.value) is not None), (r.value, p)
+            assert r[f"{i}False"] == (_like_regex(p.lower(), True).fullmatch(r.value.lower()) is not None), (r.value, p)
     one = spark.createDataFrame([("LOT_A1",), ("lot-a1",)], "v string")
     assert [x.m for x in one.select(like("v", r"LOT\_%").alias("m")).collect()] == [True, False]
     assert [x.m for x in one.select(like("v", "LOT%", True).alias("m")).collect()] == [True, False]
