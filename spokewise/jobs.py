@@ -12,10 +12,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spokewise.functions.audit import stamp_audit_times as stamp_times
 from spokewise.operators import fines, fleet, histories as hist, integrity
-from spokewise.plans import activity, catalog, load, report
+from spokewise.plans import activity, catalog, load, quarantine, report
 from spokewise.schema import BIKE_SOURCE_NAMES
 from spokewise.session import scratch_path, stored
 from spokewise.sources.tables import (append_rows, load_tables, read_path, read_table, table_with_loads,
@@ -357,6 +358,23 @@ def delete_statuses(spark: SparkSession, tables_dir: str, target_dir: str | None
     return outcome
 
 
+def export_valid_tables(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Writes the rows that obey all declared rules to ``valid/`` and the others to ``quarantine/``.
+
+    Returns the quarantined rows; ``own_fault`` is false where a row only refers to another one.
+    """
+    t = load_tables(spark, tables_dir, *RENTAL_TABLES)
+    found = quarantine.quarantined_rows(t)
+    target = target_dir or scratch_path(spark, "valid-tables")
+    report_rows = None
+    for name, bad in found.items():
+        write_snapshot(t[name].join(bad, "id", "left_anti").select(t[name].columns), f"{target}/valid/{name}.parquet")
+        write_snapshot(t[name].join(bad, "id", "left_semi").select(t[name].columns), f"{target}/quarantine/{name}.parquet")
+        part = bad.select(F.lit(name).alias("table_name"), F.col("id").cast("string").alias("row_id"), "own_fault")
+        report_rows = part if report_rows is None else report_rows.unionByName(part)
+    return report_rows
+
+
 def drop_tables(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
     """Registers the five stored tables in a fresh database, then drops them, children first.
 

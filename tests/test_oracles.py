@@ -7,7 +7,7 @@ import pytest
 from spokewise import jobs
 from spokewise.functions import audit
 from spokewise.operators import cascade, entity, fines, fleet, hierarchy, histories, integrity
-from spokewise.plans import activity, catalog, report
+from spokewise.plans import activity, catalog, quarantine, report
 from spokewise.sources import tables
 from tests.helpers import duck_for, rows_of, sql_rows
 
@@ -55,6 +55,7 @@ CASES = {
     "append_stations": (jobs.append_stations, catalog.APPEND_STATIONS_SQL),
     "seed_statuses": (jobs.seed_statuses, catalog.SEED_STATUSES_SQL),
     "delete_statuses": (jobs.delete_statuses, catalog.DELETE_STATUSES_SQL),
+    "export_valid_tables": (jobs.export_valid_tables, quarantine.EXPORT_VALID_TABLES_SQL),
     "stamp_audit_times": (jobs.stamp_audit_times, audit.STAMP_AUDIT_TIMES_SQL),
     "project_entity": (jobs.project_entity, entity.PROJECT_ENTITY_SQL),
     "scan_table": (jobs.scan_table, tables.SCAN_TABLE_SQL),

@@ -11,6 +11,7 @@ import pytest
 
 from spokewise import jobs
 from spokewise.plans import catalog
+from spokewise.schema import TABLES
 from spokewise.sources.tables import read_path, table_with_loads
 from tests.helpers import scratch_dir
 
@@ -126,3 +127,34 @@ def test_delete_blockers_do_not_shuffle_rentals(spark, data_root):
     blockers.collect()
     plan = blockers._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
+def test_valid_tables_and_quarantine(spark):
+    """Faults spread from a status to its bike and rental, and down a chain of payments."""
+    folder, target = scratch_dir(), scratch_dir() + "/out"
+    data = {
+        "stations": [{"id": 1, "name": "North"}, {"id": 2, "name": "x" * 256}],
+        "bike_status": [{"id": 1, "name": "Lost"}, {"id": 2, "name": "LOST"}],
+        "bikes": [{"id": "good", "status_id": 1, "station_id": 1}, {"id": "follows", "status_id": 2},
+                  {"id": "both", "status_id": 9, "station_id": 2}, {"id": "free"}],
+        "payments": [{"id": "p1"}, {"id": "p2", "parent_id": "none"}, {"id": "p3", "parent_id": "p2"},
+                     {"id": "p4", "parent_id": "p3"}, {"id": "loop", "parent_id": "loop"}],
+        "histories": [{"id": "h1", "bike_id": "good", "payment_id": "p1", "status_id": 1}, {"id": "h2", "bike_id": "follows"},
+                      {"id": "h3", "payment_id": "p4"}, {"id": "h4", "bike_id": "none", "payment_id": "p4"},
+                      {"id": "h5", "payment_id": "loop", "remark": "é" * 255}, {"id": "h6", "station_id": 2}],
+    }
+    for name, records in data.items():
+        full = [tuple(r.get(c) for c in TABLES[name].schema.names) for r in records]
+        spark.createDataFrame(full, TABLES[name].schema).write.parquet(f"{folder}/{name}.parquet")
+    bad = {(r.table_name, r.row_id): r.own_fault for r in jobs.export_valid_tables(spark, folder, target_dir=target).collect()}
+    assert bad == {
+        ("stations", "2"): True, ("bike_status", "2"): True, ("bikes", "follows"): False, ("bikes", "both"): True,
+        ("payments", "p2"): True, ("payments", "p3"): False, ("payments", "p4"): False, ("histories", "h2"): False,
+        ("histories", "h3"): False, ("histories", "h4"): True, ("histories", "h6"): False}
+    for name in data:
+        stored = {r.id: r for r in read_path(spark, name, f"{folder}/{name}.parquet").collect()}
+        kept = read_path(spark, name, f"{target}/valid/{name}.parquet").collect()
+        out = read_path(spark, name, f"{target}/quarantine/{name}.parquet").collect()
+        assert {str(r.id) for r in out} == {i for t, i in bad if t == name}
+        assert len(kept) + len(out) == len(stored) and all(stored[r.id] == r for r in kept + out)
+    assert jobs.export_valid_tables(spark, f"{target}/valid").count() == 0
