@@ -31,7 +31,7 @@ from spokewise.session import scratch_path
 SEQUENCE_IDS = 1024
 BATCH_SEQUENCES = 256
 END_ID = 0                      # closes each document
-CACHED_WORDS = 300_000          # encoded words each Python worker remembers
+CACHED_WORDS = 1_000_000        # encoded words each Python worker remembers, about 200 MB
 
 MANIFEST = "part int, path string, n_ids long, n_docs long"
 
@@ -191,7 +191,8 @@ def read_token_files(files: DataFrame) -> DataFrame:
 
     before = W.orderBy("part").rowsBetween(W.unboundedPreceding, -1)
     placed = files.select("path", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("start"))
-    return placed.repartition(F.col("path")).mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    # The rows are few but each stands for a file, so their number sets the number of tasks.
+    return placed.repartition(max(1, files.count()), "path").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def tokenized_documents(documents: DataFrame, tokenizer_path: str) -> DataFrame:
