@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from spokewise.llm.storage import stored
+
 # Headers of a 304 answer that describe the body it doesn't have; the stored ones stay.
 BODY_HEADERS = ("content-encoding", "content-length", "content-range", "content-type", "transfer-encoding", "trailer")
 TRACKING = r"(?:utm_\w+|ref|fbclid|gclid)"
@@ -70,18 +72,19 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     found = latest_earlier(light.where(usable), response, "response").where("status = 304")
     lost = light.where(~usable & (F.col("status") == 304)).withColumn("response", F.lit(None).cast(found.schema["response"].dataType))
 
-    own, stored = F.col("headers"), F.col("response.headers")
-    agree = F.when(own["etag"].isNotNull() & stored["etag"].isNotNull(), F.ltrim(own["etag"], F.lit("W/")) == F.ltrim(stored["etag"], F.lit("W/"))
-                   ).otherwise(F.coalesce(own["last-modified"] == stored["last-modified"], F.lit(True)))
+    own, earlier = F.col("headers"), F.col("response.headers")
+    agree = F.when(own["etag"].isNotNull() & earlier["etag"].isNotNull(), F.ltrim(own["etag"], F.lit("W/")) == F.ltrim(earlier["etag"], F.lit("W/"))
+                   ).otherwise(F.coalesce(own["last-modified"] == earlier["last-modified"], F.lit(True)))
     renewed = F.map_filter(own, lambda name, _: ~name.isin(*BODY_HEADERS))
-    merged = F.map_concat(F.map_filter(stored, lambda name, _: ~F.map_contains_key(renewed, name)), renewed)
+    merged = F.map_concat(F.map_filter(earlier, lambda name, _: ~F.map_contains_key(renewed, name)), renewed)
     answers = found.select(*lost.columns).union(lost).withColumn(
         "outcome", F.when(F.col("response").isNull(), "no response").when(agree, "resolved").otherwise("changed"))
     answers = answers.select("record_id", "url", F.col("at").alias("fetched_at"), "outcome",
                              F.col("response.record_id").alias("response_id"),
                              F.when(F.col("outcome") == "resolved", merged).otherwise(own).alias("headers"))
-    bodies = (records.where("status = 200").groupBy(F.col("record_id").alias("response_id"))
-              .agg(F.max("payload").alias("payload")))
+    # As a table of its own, it lets Spark split the answers that refer to a very common response.
+    bodies = stored(records.where("status = 200").groupBy(F.col("record_id").alias("response_id"))
+                    .agg(F.max("payload").alias("payload")), "responses")
     return (answers.join(bodies, "response_id", "left")
             .select("record_id", "url", "fetched_at", "outcome", "response_id", "headers",
                     F.when(F.col("outcome") == "resolved", F.col("payload")).alias("payload")))
