@@ -118,7 +118,8 @@ print("all done")
                                    "cascade_rekey rekey_payments"])
 def test_jobs_run_in_a_plain_session(sf_small, names):
     done = subprocess.run([sys.executable, "-c", PLAIN_SESSION.format(names=names), sf_small],
-                          capture_output=True, text=True, timeout=600)
+                          capture_output=True, text=True, timeout=600,
+                          env=os.environ | {"SPARK_CONF_DIR": scratch_dir()})     # no settings of this machine
     assert "all done" in done.stdout, done.stderr[-2000:]
 
 
