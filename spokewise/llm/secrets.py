@@ -3,7 +3,8 @@
 Passwords and keys of no known format give themselves away by not compressing.  Every value near a
 sensitive word is a candidate.  Its novelty is the number of bytes that it adds to the compressed
 text around it, when the compressor already knows that text and the words that are common
-near sensitive words anywhere in the corpus.  A value that hardly compresses is reported.
+near sensitive words anywhere in the corpus.  A value that hardly compresses is reported.  Secrets
+and other possible values are not among the common words: a value would compress against itself.
 """
 
 from __future__ import annotations
@@ -48,6 +49,21 @@ def known_formats(text: str) -> list[tuple[int, int, int]]:
     return sorted((m.start(), kind, m.end()) for m, kind in found)
 
 
+def mixed(value: str) -> bool:
+    return sum(bool(re.search(c, value[1:])) for c in ("[a-z]", "[A-Z]", "[0-9]")) > 1
+
+
+def without_values(text: str, known: list[tuple[int, int, int]]) -> str:
+    """The text with blanks for the known secrets and for all that would be a candidate near a sensitive word."""
+    text = VALUE.sub(lambda m: " " * len(m[0]) if mixed(m[0]) else m[0], text)
+    parts, at = [], 0
+    for start, _, stop in known:
+        if stop > at:
+            parts += [text[at:max(start, at)], " " * (stop - max(start, at))]
+            at = stop
+    return "".join(parts) + text[at:]
+
+
 def candidates(text: str, known: list[tuple[int, int, int]]) -> list[dict]:
     """Values of mixed characters near sensitive words, outside the known secrets."""
     low, found = text.lower(), {}
@@ -57,21 +73,31 @@ def candidates(text: str, known: list[tuple[int, int, int]]) -> list[dict]:
         for m in VALUE.finditer(text, word.end()):
             if m.start() > word.end() + REACH:
                 break
-            kinds = sum(bool(re.search(c, m[0][1:])) for c in ("[a-z]", "[A-Z]", "[0-9]"))
-            if kinds > 1 and not any(start < m.end() and m.start() < stop for start, _, stop in known):
+            if mixed(m[0]) and not any(start < m.end() and m.start() < stop for start, _, stop in known):
                 found[m.start()] = {"start": m.start(), "stop": m.end(), "value": m[0],
                                     "before": text[max(0, m.start() - AROUND):m.start()],
                                     "after": text[m.end():m.end() + AROUND]}
     return list(found.values())
 
 
+def words_around(text: str, known: list[tuple[int, int, int]], found: list[dict]) -> list[str]:
+    """The different words around the candidates, without any that may be a secret."""
+    if not found:
+        return []
+    plain = without_values(text, known)
+    return sorted({word for c in found for part in (plain[max(0, c["start"] - AROUND):c["start"]], plain[c["stop"]:c["stop"] + AROUND])
+                   for word in part.split() if len(word) > 2})
+
+
 def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
-        for doc_id, text in zip(batch["doc_id"], batch["text"]):
+        for doc_id, text, text_hash in zip(batch["doc_id"], batch["text"], batch["text_hash"]):
             known = known_formats(text)
-            rows.append((doc_id, [f"{start}:{kind}:{stop}" for start, kind, stop in known], candidates(text, known)))
-        yield pd.DataFrame(rows, columns=["doc_id", "known", "candidates"]).astype({"doc_id": "Int64"})
+            found = candidates(text, known)
+            rows.append((doc_id, text_hash, [f"{start}:{kind}:{stop}" for start, kind, stop in known], found,
+                         words_around(text, known, found)))
+        yield pd.DataFrame(rows, columns=["doc_id", "text_hash", "known", "candidates", "words"]).astype({"doc_id": "Int64"})
 
 
 def novelty(dictionary: bytes):
@@ -96,11 +122,12 @@ def find_secrets(documents: DataFrame) -> DataFrame:
     start, then kind, and joined by commas.  A missing text is an empty one, without spans.  Repeated rows
     are scanned each.
     """
-    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    scanned = stored(texts.mapInPandas(_scan, f"doc_id long, known array<string>, candidates array<{CANDIDATE}>"), "secrets")
-    around = F.explode(F.split(F.concat_ws(" ", "c.before", "c.after"), r"\s+"))
-    common = (scanned.select(F.explode("candidates").alias("c")).select(around.alias("word"))
-              .where(F.length("word") > 2).groupBy("word").count()
+    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_hash", F.xxhash64("text"))
+    scanned = stored(texts.mapInPandas(_scan, "doc_id long, text_hash long, known array<string>, "
+                                              f"candidates array<{CANDIDATE}>, words array<string>"), "secrets")
+    # Copies of a text count once, or the words of a text that is copied often would pass for common ones.
+    common = (scanned.where(F.size("words") > 0).select("text_hash", "words").dropDuplicates(["text_hash"])
+              .select(F.explode("words").alias("word")).groupBy("word").count()
               .orderBy(F.desc("count"), "word").limit(DICTIONARY_WORDS).collect())
     # The compressor reaches the end of a dictionary most cheaply, so the commonest words stand there.
     dictionary = " ".join(r["word"] for r in reversed(common)).encode()
