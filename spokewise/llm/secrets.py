@@ -4,7 +4,8 @@ Passwords and keys of no known format give themselves away by not compressing.
 sensitive word is a candidate.  Its novelty is the number of bytes that it adds to the compressed
 text around it, when the compressor already knows that text and the words that are common
 near sensitive words anywhere in the corpus.  A value that hardly compresses is reported.  Secrets
-and other possible values are not among the common words: a value would compress against itself.
+and other possible values are taken out of the text around it and of the common words: a value would
+compress against its own copies.
 """
 
 from __future__ import annotations
@@ -66,7 +67,7 @@ def without_values(text: str, known: list[tuple[int, int, int]]) -> str:
 
 def candidates(text: str, known: list[tuple[int, int, int]]) -> list[dict]:
     """Values of mixed characters near sensitive words, outside the known secrets."""
-    low, found = text.lower(), {}
+    low, found, plain = text.lower(), {}, None
     if not any(word in low for word in SENSITIVE):
         return []
     for word in _SENSITIVE.finditer(text):
@@ -74,21 +75,13 @@ def candidates(text: str, known: list[tuple[int, int, int]]) -> list[dict]:
             if m.start() > word.end() + REACH:
                 break
             if mixed(m[0]) and not any(start < m.end() and m.start() < stop for start, _, stop in known):
+                plain = plain or without_values(text, known)
                 found[m.start()] = {"start": m.start(), "stop": m.end(), "value": m[0],
-                                    "before": text[max(0, m.start() - AROUND):m.start()],
-                                    "after": text[m.end():m.end() + AROUND]}
+                                    "before": plain[max(0, m.start() - AROUND):m.start()],
+                                    "after": plain[m.end():m.end() + AROUND]}
     return list(found.values())
 
 
-def words_around(text: str, known: list[tuple[int, int, int]], found: list[dict]) -> list[str]:
-    """The different words around the candidates, without any that may be a secret."""
-    if not found:
-        return []
-    plain = without_values(text, known)
-    return sorted({word for c in found for part in (plain[max(0, c["start"] - AROUND):c["start"]], plain[c["stop"]:c["stop"] + AROUND])
-                   for word in part.split() if len(word) > 2})
-
-
 def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
@@ -96,7 +89,7 @@ def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             known = known_formats(text)
             found = candidates(text, known)
             rows.append((doc_id, text_hash, [f"{start}:{kind}:{stop}" for start, kind, stop in known], found,
-                         words_around(text, known, found)))
+                         sorted({w for c in found for w in (c["before"] + " " + c["after"]).split() if len(w) > 2})))
         yield pd.DataFrame(rows, columns=["doc_id", "text_hash", "known", "candidates", "words"]).astype({"doc_id": "Int64"})
 
 
