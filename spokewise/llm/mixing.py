@@ -5,6 +5,7 @@ blocks.  The mix is a sequence of slots of one block each.  Slot i takes the i-t
 Corput point, looks up which source's share of [0, 1) it falls in, and gets that source's next
 block.  Any stretch of the schedule therefore holds the sources close to their shares.  A source
 whose blocks are used up starts over.  It stops at its target, in the middle of a block if need be.
+Very small sources may get too few slots, or none; what they lack follows at the end.
 """
 
 from __future__ import annotations
@@ -83,7 +84,7 @@ def schedule(sources: DataFrame) -> DataFrame:
     cells = shares.withColumn("cell", F.explode(F.sequence(
         F.floor(F.col("lo") * CELLS), F.least(F.floor(F.col("hi") * CELLS), F.lit(CELLS - 1)))))
     total = sources.agg(F.sum("target")).first()[0] or 0.0
-    # A share may get a few slots too few; the fixed number on top makes up for it in small sources.
+    # A share may get a few slots too few; the fixed number on top makes up for it in a small mix.
     n_slots = int(total / BLOCK_WORDS * (1 + SPARE_SLOTS)) + 2 * CELLS if total else 0
     slots = (sources.sparkSession.range(n_slots).select(F.col("id").alias("slot"))
              .withColumn("point", van_der_corput(F.col("slot")))
@@ -93,6 +94,21 @@ def schedule(sources: DataFrame) -> DataFrame:
     return running_total(slots, "source_no", "chunk", ["slot"], F.lit(1), "rank").select("slot", "source_no", "rank")
 
 
+def with_missing_slots(slots: DataFrame, sources: DataFrame) -> DataFrame:
+    """``slots`` and, after the last one, a slot for each further block that a source needs to reach its target."""
+    passes = F.floor(F.col("target") / F.col("source_size"))
+    rest = F.floor("target") - passes * F.col("source_size")
+    needed = passes * F.ceil(F.col("source_size") / BLOCK_WORDS) + F.ceil(rest / BLOCK_WORDS)
+    end = (slots.agg(F.max("slot")).first()[0] or 0) + 1
+    earlier = W.orderBy("source_no").rowsBetween(W.unboundedPreceding, -1)
+    missing = (sources.where("target > 0").withColumn("needed", needed)
+               .join(slots.groupBy("source_no").agg(F.count("*").alias("got")), "source_no", "left")
+               .withColumn("got", F.coalesce("got", F.lit(0))).where("needed > got")
+               .withColumn("first", end + F.coalesce(F.sum(F.col("needed") - F.col("got")).over(earlier), F.lit(0)))
+               .select("source_no", "first", "got", F.explode(F.sequence("got", F.col("needed") - 1)).alias("rank")))
+    return slots.unionByName(missing.select((F.col("first") + F.col("rank") - F.col("got")).alias("slot"), "source_no", "rank"))
+
+
 def mix(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The documents with their sources' targets, and the pieces of them that the mix takes.
 
@@ -119,7 +135,7 @@ def mix(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     pieces = (placed.where("size > 0")
               .select("source_no", "group", "start", "place", "size", "source_size", "target",
                       F.explode(F.sequence(F.floor(F.col("start") / BLOCK_WORDS), F.floor(last / BLOCK_WORDS))).alias("block")))
-    slots = (schedule(sources).join(sources.select("source_no", "source_size"), "source_no")
+    slots = (with_missing_slots(stored(schedule(sources), "mix-schedule"), sources).join(sources.select("source_no", "source_size"), "source_no")
              .withColumn("n_blocks", F.ceil(F.col("source_size") / BLOCK_WORDS))
              .select("slot", "source_no", (F.col("rank") % F.col("n_blocks")).alias("block"),
                      F.floor(F.col("rank") / F.col("n_blocks")).alias("pass")))

@@ -100,6 +100,14 @@ def test_mix_meets_targets(spark):
     assert Counter(map(tuple, rows)) == Counter(map(tuple, mixing.words_taken(table.repartition(5)).collect()))
 
 
+def test_very_small_sources_reach_their_targets(spark):
+    rows = [(0, "word " * 1_000_000, "large")] + [(i, prose(i, 20 if i % 2 else 150), f"site {i}") for i in range(1, 61)]
+    taken = mixing.words_taken(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert len(taken) == 61
+    assert all(abs(r.taken - r.target) <= 1 for r in taken)
+    assert all(r.taken == 2 * r["size"] for r in taken if r.doc_id)
+
+
 def test_mixed_documents_hold_the_words_taken(spark):
     table = documents(spark, [*odd_texts(), *[(100 + i, prose(i, 300)) for i in range(20)]])
     mixed = mixing.mixed_documents(table)
