@@ -2,11 +2,13 @@
 
 An item may differ from its copy in a document by a budget of k edits.  Cut into k + 1 pieces, at
 least one piece must then occur unchanged.  An Aho-Corasick automaton finds all pieces in one pass
-over each text, and Myers' bit-parallel algorithm measures the distance around every hit.
+over each text, and Myers' bit-parallel algorithm measures the distance around every hit.  Short items
+must occur unchanged and as whole words.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -15,9 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ERROR_RATE = 0.05               # edits per character of an item
-MIN_ITEM_CHARS = 20             # shorter items occur everywhere by chance
+MIN_ITEM_CHARS = 20             # shorter items occur within words and with edits by chance
 BLOCK_CHARS = 4_000_000         # of items searched for in one pass over the documents
 
+# Letters and digits, without those of scripts that put no spaces between words (Thai to Khmer, Chinese, Japanese).
+SPACED = re.compile("[^\\W\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+
 
 def plain(text: Column) -> Column:
     """Lower case, with single spaces for any white space."""
@@ -44,6 +49,11 @@ def edit_distance_within(item: str, window: str) -> int:
     return best
 
 
+def whole_words(text: str, start: int, stop: int) -> bool:
+    """Whether ``text[start:stop]`` neither begins nor ends within a word."""
+    return not any(0 < at < len(text) and SPACED.match(text[at - 1]) and SPACED.match(text[at]) for at in (start, stop))
+
+
 @lru_cache(maxsize=10_000)
 def _places(item: str) -> dict[str, int]:
     places: dict[str, int] = {}
@@ -53,13 +63,14 @@ def _places(item: str) -> dict[str, int]:
 
 
 class ItemFinder:
-    """Finds items in texts within their error budgets."""
+    """Finds items in texts within their error budgets; those below ``min_item_chars`` only as whole words, unchanged."""
 
-    def __init__(self, items: list[tuple[int, str]], error_rate: float):
+    def __init__(self, items: list[tuple[int, str]], error_rate: float, min_item_chars: int = MIN_ITEM_CHARS):
         import ahocorasick
 
         pieces: dict[str, list[tuple[int, int]]] = {}
-        self.items, self.budgets = items, [int(len(text) * error_rate) for _, text in items]
+        self.items, self.min_item_chars = items, min_item_chars
+        self.budgets = [int(len(text) * error_rate) if len(text) >= min_item_chars else 0 for _, text in items]
         for n, ((_, text), budget) in enumerate(zip(items, self.budgets)):
             cuts = [len(text) * i // (budget + 1) for i in range(budget + 2)]
             for start, stop in zip(cuts, cuts[1:]):
@@ -82,6 +93,8 @@ class ItemFinder:
                 if place in seen or distances.get(n) == 0:
                     continue
                 seen.add(place)
+                if len(item) < self.min_item_chars and not whole_words(text, start, end + 1):
+                    continue
                 distance = 0 if start >= 0 and text.startswith(item, start) else edit_distance_within(
                     item, text[max(0, start - 2 * budget):start + len(item) + 2 * budget])
                 if distance <= budget:
@@ -93,28 +106,28 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, *, error_ra
                          min_item_chars: int = MIN_ITEM_CHARS) -> DataFrame:
     """doc_id, item_id and distance for every item of ``benchmark`` (item_id, text) in a document.
 
-    Case and the kind of white space don't matter.  Items below ``min_item_chars``, missing ones
-    among them, are not searched for.  A missing text holds no items.  Repeated documents are
+    Case and the kind of white space don't matter.  Items below ``min_item_chars`` count only as whole words
+    and without edits.  Missing and blank ones are not searched for.  A missing text holds no items.  Repeated documents are
     reported each, repeated items once.  Items are searched for in blocks of bounded size, each in one
     pass over all documents.
     """
     items = (benchmark.select("item_id", plain(F.col("text")).alias("text"))
-             .where(F.length("text") >= min_item_chars).distinct())
+             .where(F.length("text") > 0).distinct())
     blocks = -(-(items.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS) or 1
     texts = documents.select("doc_id", plain(F.col("text")).alias("text"))
     found = None
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        here = _search(texts, sorted((tuple(r) for r in rows), key=repr), error_rate)
+        here = _search(texts, sorted((tuple(r) for r in rows), key=repr), error_rate, min_item_chars)
         found = here if found is None else found.union(here)
     return found
 
 
-def _search(texts: DataFrame, items: list[tuple[int, str]], error_rate: float) -> DataFrame:
+def _search(texts: DataFrame, items: list[tuple[int, str]], error_rate: float, min_item_chars: int) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(items)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        finder = ItemFinder(shared.value, error_rate) if shared.value else None
+        finder = ItemFinder(shared.value, error_rate, min_item_chars) if shared.value else None
         for batch in batches if finder else ():
             rows = [(doc_id, finder.items[n][0], distance)
                     for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1))
