@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokewise.llm import decontamination, mixing, near_duplicates, quality, secrets, token_counts, token_files, toxicity
+from spokewise.llm import (
+    decontamination, mixing, near_copies, near_duplicates, quality, secrets, token_counts, token_files, toxicity, vector_codes)
 
 CONTEXT_TOKENS = 4096           # documents beyond this need splitting before training
 
@@ -56,3 +57,13 @@ def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scan_for_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets in the text of every document."""
     return secrets.find_secrets(_table(spark, tables_dir, "documents"))
+
+
+def compress_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Four-byte code of every embedding, with its error."""
+    return vector_codes.code_report(_table(spark, tables_dir, "embeddings"))
+
+
+def link_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Component of near copies of every document, and whether the document stands for it."""
+    return near_copies.link_copies(_table(spark, tables_dir, "documents"))
