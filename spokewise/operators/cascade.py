@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.operators.hierarchy import delete_blockers, removable_payments, request_closures
+from spokewise.operators.hierarchy import delete_blockers, removable_payments
 from spokewise.operators.integrity import present_keys
 from spokewise.operators.joins import left_join_nullable
 from spokewise.session import stored
@@ -125,8 +125,8 @@ def rekey_payments(mapping: DataFrame, payments: DataFrame, histories: DataFrame
 
 def check_delete_blockers(deletes: DataFrame, payments: DataFrame, histories: DataFrame) -> DataFrame:
     """Rentals pointing into the tree of each requested payment deletion."""
-    closures = request_closures(deletes.select(F.col("payment_id").alias("request")), payments)
-    return delete_blockers(closures, histories).select(
+    requested = deletes.select(F.col("payment_id").alias("request"))
+    return delete_blockers(requested, payments, histories).select(
         F.col("request").alias("payment_id"), F.col("member").alias("blocked_payment_id"), "history_id")
 
 
@@ -137,8 +137,8 @@ def cascade_delete_payments(deletes: DataFrame, payments: DataFrame, histories:
     Returns the removed payment ids.  With ``target_dir`` the remaining payments
     are written there as the new payments table; blocked requests remove nothing.
     """
-    closures = request_closures(deletes.select(F.col("payment_id").alias("request")), payments)
-    removed = stored(removable_payments(closures, histories), "removed-payments")
+    requested = deletes.select(F.col("payment_id").alias("request"))
+    removed = stored(removable_payments(requested, payments, histories), "removed-payments")
     if target_dir:
         keep = payments.join(removed.select(F.col("payment_id").alias("id")), "id", "left_anti")
         write_snapshot(keep.select(*payments.columns), f"{target_dir}/payments.parquet")

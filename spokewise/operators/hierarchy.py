@@ -18,8 +18,9 @@ chooses between broadcast and shuffle joins.
 * Cycle members among those leftovers are found by repeatedly taking the image
   under a doubling pointer until it stops shrinking; cycle sizes come from
   propagating the smallest id around each loop, again by doubling.
-* Delete closures walk down from the requested payments one level per round,
-  anti-joining pairs already seen, so a loop adds each payment once and ends.
+* Delete requests find the nearest request at or above each payment by pointer jumping, then
+  go from request to request in jumps that double.
+* :func:`payments_below` walks down one level per round, anti-joining pairs already seen.
 """
 
 from __future__ import annotations
@@ -185,14 +186,68 @@ def tree_integrity(payments: DataFrame) -> DataFrame:
                        .alias("damaged_adjustments"))
 
 
+def nearest_requests(requested: DataFrame, payments: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The nearest requested payment at or above each payment, and above each request.
+
+    Returns (request, member) for every payment at or below a request, and (request, next) for
+    every request below another one.  Cutting the parent links of the requested payments makes
+    each of them the root of what lies between it and the next requests below, so pointer
+    jumping finds them in about log2(depth) rounds.  A request on a loop may have itself above.
+    """
+    asked = requested.where(F.col("request").isNotNull()).select(F.col("request").alias("id"), F.lit(True).alias("asked")).distinct()
+    links = _round(parent_links(payments).join(asked, "id", "left"))
+    roots, _ = resolve_roots(links.select("id", F.when(F.col("asked").isNull(), F.col("parent")).alias("parent")))
+    members = _round(roots.join(asked.select(F.col("id").alias("root")), "root", "left_semi")
+                     .select(F.col("root").alias("request"), F.col("id").alias("member")))
+    above = _round(links.where(F.col("asked") & F.col("parent").isNotNull()).select("id", F.col("parent").alias("member"))
+                   .join(members, "member").select(F.col("id").alias("request"), F.col("request").alias("next")))
+    return members, above
+
+
+def _twice(jumps: DataFrame) -> DataFrame:
+    """Jumps (request, next) of twice the length."""
+    return _round(jumps.withColumnRenamed("next", "middle").join(
+        jumps.select(F.col("request").alias("middle"), "next"), "middle").select("request", "next"))
+
+
+def requests_above(requests: DataFrame, above: DataFrame) -> DataFrame:
+    """(request, upper): every request with itself and all requests above it, each once.
+
+    The reach of each request doubles every round, so nested requests and loops end quickly.
+    """
+    reached = _round(requests.select("request", F.col("request").alias("upper")).distinct())
+    size, jumps = reached.count(), above
+    while True:
+        further = jumps.join(reached.select(F.col("request").alias("next"), "upper"), "next").select("request", "upper")
+        reached = _round(reached.unionByName(further).distinct())
+        previous, size = size, reached.count()
+        if size == previous:
+            return reached
+        jumps = _twice(jumps)
+
+
+def with_requests_above(marked: DataFrame, above: DataFrame) -> DataFrame:
+    """The ``marked`` requests (request) and all requests above any of them, each once."""
+    marked = _round(marked.select("request").distinct())
+    size, jumps = marked.count(), above
+    while size:
+        marked = _round(marked.unionByName(jumps.join(marked, "request").select(F.col("next").alias("request"))).distinct())
+        previous, size = size, marked.count()
+        if size == previous:
+            break
+        jumps = _twice(jumps)
+    return marked
+
+
 def request_closures(requested: DataFrame, payments: DataFrame) -> DataFrame:
     """(request, member): every payment at or below each requested payment.
 
     ``requested`` has one column ``request``; only values equal to an existing
-    payment id start a closure.  Children are rows whose ``parent_id`` equals a
-    member's id exactly; a loop adds each payment once and the walk ends.
+    payment id start a closure.  A loop adds each payment once.
     """
-    return payments_below(requested.select("request", F.col("request").alias("member")), payments)
+    members, above = nearest_requests(requested, payments)
+    pairs = requests_above(members.select("request"), above)
+    return members.join(pairs, "request").select(F.col("upper").alias("request"), "member")
 
 
 def payments_below(named: DataFrame, payments: DataFrame) -> DataFrame:
@@ -226,22 +281,33 @@ def payments_below(named: DataFrame, payments: DataFrame) -> DataFrame:
     return out
 
 
-def delete_blockers(closures: DataFrame, histories: DataFrame) -> DataFrame:
-    """(request, member, history_id) for rentals whose payment lies in a request's closure.
+def _rentals_by_payment(histories: DataFrame) -> DataFrame:
+    return histories.where(F.col("payment_id").isNotNull()).select(
+        F.col("id").alias("history_id"), F.col("payment_id").alias("member"))
+
 
-    The closure pairs are few compared with rentals, so Spark can broadcast them
+def delete_blockers(requested: DataFrame, payments: DataFrame, histories: DataFrame) -> DataFrame:
+    """(request, member, history_id) for rentals whose payment lies at or below a requested one.
+
+    The requested trees are few compared with rentals, so Spark can broadcast them
     and stream the rental table once without shuffling it.
     """
-    h = histories.where(F.col("payment_id").isNotNull()).select(
-        F.col("id").alias("history_id"), F.col("payment_id").alias("member"))
-    return closures.join(h, "member", "inner").select("request", "member", "history_id")
+    members, above = nearest_requests(requested, payments)
+    pairs = requests_above(members.select("request"), above)
+    return (_rentals_by_payment(histories).join(members, "member").join(pairs, "request")
+            .select(F.col("upper").alias("request"), "member", "history_id"))
 
 
-def removable_payments(closures: DataFrame, histories: DataFrame) -> DataFrame:
-    """Distinct members of the closures of requests that no rental blocks."""
-    blocked = delete_blockers(closures, histories).select("request").distinct()
-    return (closures.join(blocked, "request", "left_anti")
-            .select(F.col("member").alias("payment_id")).distinct())
+def removable_payments(requested: DataFrame, payments: DataFrame, histories: DataFrame) -> DataFrame:
+    """payment_id of the payments at or below a request that no rental blocks.
+
+    What blocks a request blocks all requests above it too.  A payment thus goes if and only if
+    the nearest request at or above it is free.
+    """
+    members, above = nearest_requests(requested, payments)
+    used = members.join(_rentals_by_payment(histories), "member", "left_semi").select("request")
+    return (members.join(with_requests_above(used, above), "request", "left_anti")
+            .select(F.col("member").alias("payment_id")))
 
 
 # Reference SQL (DuckDB): the same walks written as recursive queries that carry the

@@ -104,3 +104,25 @@ def test_closure_ends_on_loops(spark):
     got = hierarchy.request_closures(req, _frame(spark, rows)).collect()
     assert sorted((r.request, r.member) for r in got) == [("x", "x"), ("x", "y"), ("x", "z")]
     assert hierarchy.request_closures(req.where(F.lit(False)), _frame(spark, rows)).count() == 0
+
+
+def test_nested_requests_on_long_chains_take_few_rounds(spark, monkeypatch):
+    """A chain of 1,000 payments, requested at several depths, beside a loop with two requests."""
+    chain = [("n0", None, 1, 1)] + [(f"n{i}", f"n{i - 1}", 1, 0) for i in range(1, 1000)]
+    loop = [(f"l{i}", f"l{(i + 1) % 30}", 0, 1) for i in range(30)] + [("tail", "l3", 1, 1)]
+    payments = _frame(spark, chain + loop)
+    requests = ["n3", "n500", "n501", "n900", "l4", "l20", "absent", None, "n500"]
+    req = spark.createDataFrame([(r,) for r in requests], "request string")
+    rentals = spark.createDataFrame([("h1", "n700"), ("h2", "l1"), ("h3", None), ("h4", "n2")], "id string, payment_id string")
+    writes = []
+    plain = hierarchy.stored
+    monkeypatch.setattr(hierarchy, "stored", lambda df, name: writes.append(name) or plain(df, name))
+
+    freed = {r.payment_id for r in hierarchy.removable_payments(req, payments, rentals).collect()}
+    assert freed == {f"n{i}" for i in range(900, 1000)}
+    assert len(writes) < 40
+    blockers = {tuple(r) for r in hierarchy.delete_blockers(req, payments, rentals).collect()}
+    assert blockers == {("n3", "n700", "h1"), ("n500", "n700", "h1"), ("n501", "n700", "h1"), ("l4", "l1", "h2"), ("l20", "l1", "h2")}
+    closures = {tuple(r) for r in hierarchy.request_closures(req, payments).collect()}
+    assert closures == ({(f"n{r}", f"n{i}") for r in (3, 500, 501, 900) for i in range(r, 1000)}
+                        | {(r, m) for r in ("l4", "l20") for m in ["tail", *[f"l{i}" for i in range(30)]]})
