@@ -136,8 +136,23 @@ def _tiles(members: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
             .join(sets, "text_no"))
 
 
+def joined_groups(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each group that the links from ``a`` to ``b`` join to a smaller one, and the smallest it is joined to."""
+    names, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    one, other = np.unique(ends.reshape(2, -1), axis=1)
+    least = np.arange(len(names))
+    while True:
+        next_least = least.copy()
+        np.minimum.at(next_least, one, least[other])
+        np.minimum.at(next_least, other, least[one])
+        if (next_least == least).all():
+            moved = least != np.arange(len(names))
+            return names[moved], names[least[moved]]
+        least = next_least
+
+
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of groups that a link joins, from the rows of each tile."""
+    """Groups that links join, from the rows of each tile; one row at most for each group of a tile."""
     def tiles() -> Iterator[list[dict]]:
         current, rows = None, []
         for batch in batches:
@@ -158,8 +173,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         linked = 100 * shared.astype(np.float64) >= PERCENT * (size[:, None] + size[None, :] - shared.astype(np.float64))
         a, b = np.nonzero(linked & is_row[:, None] & ~is_row[None, :] & (group[:, None] != group[None, :]))
         if len(a):
-            pairs = np.unique(np.stack([group[a], group[b]], 1), axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in joined_groups(group[a], group[b])], ["a", "b"])
 
 
 def link_copies(documents: DataFrame) -> DataFrame:
