@@ -2,8 +2,9 @@
 
 An item may differ from its copy in a document by a budget of k edits.  Cut into k + 1 pieces, at
 least one piece must then occur unchanged.  An Aho-Corasick automaton finds all pieces in one pass
-over each text, and Myers' bit-parallel algorithm measures the distance around every hit.  Short items
-must occur unchanged and as whole words.
+over each text, and Myers' bit-parallel algorithm measures the distance around every hit.  The budget grows
+with the item's length, so short items must occur unchanged.  An item that begins or ends within a longer
+word of the document takes one edit.
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ERROR_RATE = 0.05               # edits per character of an item
-MIN_ITEM_CHARS = 20             # shorter items occur within words and with edits by chance
 BLOCK_CHARS = 4_000_000         # of items searched for in one pass over the documents
 
 # Letters and digits, without those of scripts that put no spaces between words (Thai to Khmer, Chinese, Japanese).
@@ -63,14 +63,13 @@ def _places(item: str) -> dict[str, int]:
 
 
 class ItemFinder:
-    """Finds items in texts within their error budgets; those below ``min_item_chars`` only as whole words, unchanged."""
+    """Finds items in texts within their error budgets."""
 
-    def __init__(self, items: list[tuple[int, str]], error_rate: float, min_item_chars: int = MIN_ITEM_CHARS):
+    def __init__(self, items: list[tuple[int, str]], error_rate: float):
         import ahocorasick
 
         pieces: dict[str, list[tuple[int, int]]] = {}
-        self.items, self.min_item_chars = items, min_item_chars
-        self.budgets = [int(len(text) * error_rate) if len(text) >= min_item_chars else 0 for _, text in items]
+        self.items, self.budgets = items, [int(len(text) * error_rate) for _, text in items]
         for n, ((_, text), budget) in enumerate(zip(items, self.budgets)):
             cuts = [len(text) * i // (budget + 1) for i in range(budget + 2)]
             for start, stop in zip(cuts, cuts[1:]):
@@ -93,21 +92,20 @@ class ItemFinder:
                 if place in seen or distances.get(n) == 0:
                     continue
                 seen.add(place)
-                if len(item) < self.min_item_chars and not whole_words(text, start, end + 1):
-                    continue
-                distance = 0 if start >= 0 and text.startswith(item, start) else edit_distance_within(
-                    item, text[max(0, start - 2 * budget):start + len(item) + 2 * budget])
+                if start >= 0 and text.startswith(item, start):
+                    distance = 0 if whole_words(text, start, start + len(item)) else 1
+                else:
+                    distance = edit_distance_within(item, text[max(0, start - 2 * budget):start + len(item) + 2 * budget])
                 if distance <= budget:
                     distances[n] = min(distance, distances.get(n, distance))
         return distances
 
 
-def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, *, error_rate: float = ERROR_RATE,
-                         min_item_chars: int = MIN_ITEM_CHARS) -> DataFrame:
+def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, *, error_rate: float = ERROR_RATE) -> DataFrame:
     """doc_id, item_id and distance for every item of ``benchmark`` (item_id, text) in a document.
 
-    Case and the kind of white space don't matter.  Items below ``min_item_chars`` count only as whole words
-    and without edits.  Missing and blank ones are not searched for.  A missing text holds no items.  Repeated documents are
+    Case and the kind of white space don't matter.  An item may take ``error_rate`` edits per character,
+    rounded down.  Missing and blank items are not searched for.  A missing text holds no items.  Repeated documents are
     reported each, repeated items once.  Items are searched for in blocks of bounded size, each in one
     pass over all documents.
     """
@@ -118,16 +116,16 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, *, error_ra
     found = None
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        here = _search(texts, sorted((tuple(r) for r in rows), key=repr), error_rate, min_item_chars)
+        here = _search(texts, sorted((tuple(r) for r in rows), key=repr), error_rate)
         found = here if found is None else found.union(here)
     return found
 
 
-def _search(texts: DataFrame, items: list[tuple[int, str]], error_rate: float, min_item_chars: int) -> DataFrame:
+def _search(texts: DataFrame, items: list[tuple[int, str]], error_rate: float) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(items)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        finder = ItemFinder(shared.value, error_rate, min_item_chars) if shared.value else None
+        finder = ItemFinder(shared.value, error_rate) if shared.value else None
         for batch in batches if finder else ():
             rows = [(doc_id, finder.items[n][0], distance)
                     for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1))
@@ -140,6 +138,9 @@ def _search(texts: DataFrame, items: list[tuple[int, str]], error_rate: float, m
 
 
 def without_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents in which no benchmark item was found.  Rows without a doc_id stay."""
+    """The documents in which no benchmark item was found.  Rows without a doc_id stay.
+
+    Items of any length count: if "yes" is one, all documents with the word "yes" go.
+    """
     leaked = find_benchmark_items(documents, benchmark).select("doc_id").distinct()
     return documents.join(leaked, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in documents.columns])

@@ -160,19 +160,15 @@ def words_taken(documents: DataFrame) -> DataFrame:
 
 
 def mixed_documents(documents: DataFrame) -> DataFrame:
-    """The mix as documents: one row for each time a document is taken, with the columns of ``documents``.
+    """The mix as whole documents: one row for each time a document is taken, with the columns of ``documents``.
 
-    A document at which its source stops is cut there; its words are then joined by single
-    spaces.  All other texts stay as they are.
+    The document at which a source reaches its target is taken whole if the mix takes at least half of it,
+    and left out otherwise.  Texts are never cut or changed.
     """
     placed, taken = mix(documents)
     key = ["source_no", "group", "start", "place"]
-    uses = (taken.groupBy(*key, "pass").agg(F.min("first_word").alias("first_word"), F.sum("n_words").alias("n_words"))
-            .join(placed.select(*key, "row_hash", "size"), key))
+    uses = (taken.groupBy(*key, "pass").agg(F.sum("n_words").alias("n_words"))
+            .join(placed.select(*key, "row_hash", "size"), key).where("2 * n_words >= size").select("row_hash"))
     rows = (documents.groupBy(F.xxhash64(*[F.col(f"`{c}`") for c in documents.columns]).alias("row_hash"))
             .agg(F.first(F.struct(*[F.col(f"`{c}`") for c in documents.columns])).alias("row")))
-    part = F.array_join(F.slice(F.split(F.btrim("row.text", F.lit(" \t\n\x0b\f\r")), r"[ \t-\r]+"),
-                                (F.col("first_word") + 1).cast("int"), F.col("n_words").cast("int")), " ")
-    text = F.when(F.col("n_words") == F.col("size"), F.col("row.text")).otherwise(part)
-    return (rows.join(uses, "row_hash").withColumn("row", F.col("row").withField("text", text))
-            .select(*[F.col(f"row.`{c}`") for c in documents.columns]))
+    return rows.join(uses, "row_hash").select(*[F.col(f"row.`{c}`") for c in documents.columns])

@@ -19,6 +19,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -31,43 +32,104 @@ from spokewise.session import scratch_path
 SEQUENCE_IDS = 1024
 BATCH_SEQUENCES = 256
 END_ID = 0                      # closes each document
-CACHED_WORDS = 1_000_000        # encoded words each Python worker remembers, about 200 MB
+CACHED_WORDS = 200_000          # encoded words each Python worker remembers twice over, about 80 MB
+
+SLICE_BYTES = 4_000_000         # of texts encoded together
+
+SPACE = "[\t-\r\x1c-\x20\u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
 
 MANIFEST = "part int, path string, n_ids long, n_docs long"
 
 
 class WordEncoder:
-    """Encodes texts with the tokenizers library, each different word once.
+    """Encodes texts with the tokenizers library, and each word of a batch only once.
 
     The vocabulary's pre-tokenizer starts a new piece at every space that follows another
     character than white space, so texts can be cut there.  Where white space surrounds a
     space, the text is encoded whole, and so is one with the character by which texts are cut.
+    New words are cut once more, between letters and signs.  What remains are mostly plain words
+    with few different ones among them, and these go to the merge model directly.
+
+    When the memory for words is full, those not met since it was last full make room.
     """
 
-    unsafe = re.compile(r"\s (?:\s|$)|\0").search
+    unsafe = f"{SPACE} (?:{SPACE}|$)|\\x00"
+    parts = re.compile(f"(?<=[{LETTERS}])(?=[!-/:-@\\[-`{{-~\n])").split
+    is_plain = re.compile(f" ?[{LETTERS}]+").fullmatch
 
     def __init__(self, tokenizer_path: str, id_type: np.dtype):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")    # Spark runs a worker for each core
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
         self.code = id_type.char
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [array(self.code, e.ids).tobytes()
-                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode(self, text: str) -> bytes:
-        if self.unsafe(text) or any(s in text for s in self.special):
-            return self._encode([text])[0]
-        words = text.replace(" ", "\0 ").split("\0")
+        self.tokenize = self.tokenizer.model.tokenize
+        # Each byte of a text stands as one character in the model's vocabulary: printable ones as
+        # themselves, the others as the characters from 256 on.
+        printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+        self.as_characters = dict(zip((b for b in range(256) if b not in printable), map(chr, range(256, 512))))
+        self.is_byte_level = isinstance(self.tokenizer.pre_tokenizer, ByteLevel) and self.tokenizer.normalizer is None
+
+    def _encode(self, text: str) -> bytes:
+        return array(self.code, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _plain_word(self, word: str) -> bytes:
+        if word.isascii():
+            characters = word.replace(" ", self.as_characters[32])
+        else:
+            characters = word.encode().decode("latin-1").translate(self.as_characters)
+        return array(self.code, [t.id for t in self.tokenize(characters)]).tobytes()
+
+    def _new_word(self, word: str) -> bytes:
+        if not self.is_byte_level:
+            return self._encode(word)
+        if self.is_plain(word):
+            return self._plain_word(word)
+        parts = self.parts(word)
+        return b"".join(map(self._word, parts)) if len(parts) > 1 else self._encode(word)
+
+    def _word(self, word: str) -> bytes:
+        ids = self.known.get(word)
+        if ids is None:
+            ids = self.known[word] = self.older.get(word) or self._new_word(word)
+        return ids
+
+    def encode(self, texts: pa.StringArray) -> Iterator[bytes]:
+        """The ids of each text, as bytes of the id type."""
+        part = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)) // SLICE_BYTES
+        bounds = [0, *np.flatnonzero(np.diff(part)) + 1, len(texts)]
+        for start, stop in zip(bounds, bounds[1:]):
+            yield from self._encode_together(texts.slice(start, stop - start))
+
+    def _encode_together(self, texts: pa.StringArray) -> Iterator[bytes]:
+        whole = pc.match_substring_regex(texts, self.unsafe)
+        for special in self.special:
+            whole = pc.or_(whole, pc.match_substring(texts, special))
+        cut = pc.split_pattern(pc.replace_substring(texts.filter(pc.invert(whole)), " ", "\0 "), "\0")
+        words = cut.flatten().dictionary_encode()
+        known = [self._word(w) for w in words.dictionary.to_pylist()]
         if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        if new := [w for w in set(words) if w not in self.known]:
-            self.known.update(zip(new, self._encode(new)))
-        return b"".join(map(self.known.__getitem__, words))
+            self.known, self.older = {}, self.known
+        pool = np.frombuffer(b"".join(known), self.code)
+        length = np.fromiter(map(len, known), np.int64, len(known)) // pool.itemsize
+        word = words.indices.to_numpy()
+        n = length[word]
+        ends = np.cumsum(n)
+        ids = pool[np.repeat((np.cumsum(length) - length)[word] - ends + n, n) + np.arange(n.sum())]
+        bounds = iter(np.append(0, ends)[np.append(0, np.cumsum(pc.list_value_length(cut).to_numpy(zero_copy_only=False)))])
+        start = next(bounds)
+        for text, is_whole in zip(texts, whole.to_pylist()):
+            if is_whole:
+                yield self._encode(text.as_py())
+            else:
+                stop = next(bounds)
+                yield ids[start:stop].tobytes()
+                start = stop
 
 
 @cache
@@ -95,8 +157,8 @@ class SequenceWriter:
         self.n_ids += len(ids) // self.id_type.itemsize
         self.n_docs += 1
         self.ends.append((len(self.waiting) // self.id_type.itemsize, doc_id))
-        if len(self.waiting) >= BATCH_SEQUENCES * SEQUENCE_IDS * self.id_type.itemsize:
-            self._write(len(self.waiting) // self.id_type.itemsize // SEQUENCE_IDS)
+        while len(self.waiting) >= BATCH_SEQUENCES * SEQUENCE_IDS * self.id_type.itemsize:
+            self._write(BATCH_SEQUENCES)
 
     def _write(self, n: int) -> None:
         size = n * SEQUENCE_IDS
@@ -141,9 +203,9 @@ def write_token_files(documents: DataFrame, tokenizer_path: str, folder: str) ->
         encoder = encoder_for(tokenizer_path, id_type)
         path = f"{folder}/ids-{part:06d}-{uuid.uuid4().hex}.arrow"
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1))):
                 writer = writer or SequenceWriter(path, id_type)
-                writer.add(doc_id, encoder.encode(text.as_py()) + end)
+                writer.add(doc_id, ids + end)
         if writer:
             writer.close()
             yield pa.RecordBatch.from_pylist([{"part": part, "path": path, "n_ids": writer.n_ids, "n_docs": writer.n_docs}],
@@ -155,6 +217,19 @@ def write_token_files(documents: DataFrame, tokenizer_path: str, folder: str) ->
     return stored(ordered.mapInArrow(write, MANIFEST), "token-files")
 
 
+def open_sequences(path: str) -> pa.ipc.RecordBatchFileReader:
+    """A local token file, mapped into memory."""
+    return pa.ipc.open_file(pa.memory_map(path))
+
+
+def read_sequence(file: pa.ipc.RecordBatchFileReader, i: int) -> tuple[np.ndarray, pa.BooleanArray]:
+    """Ids and mask of sequence ``i`` of a file, without copying them.  All batches but the last are full."""
+    k, row = divmod(i, len(file.get_batch(0)))
+    if not 0 <= k < file.num_record_batches or row >= len(batch := file.get_batch(k)):
+        raise IndexError(i)
+    return batch.column("ids")[row].values.to_numpy(), batch.column("mask")[row].values
+
+
 def read_documents(path: str) -> Iterator[tuple[int | None, np.ndarray]]:
     """doc_id and ids of each document of a file, one batch in memory at a time."""
     filesystem, name = fs.FileSystem.from_uri(path)

@@ -108,12 +108,20 @@ def test_very_small_sources_reach_their_targets(spark):
     assert all(r.taken == 2 * r["size"] for r in taken if r.doc_id)
 
 
-def test_mixed_documents_hold_the_words_taken(spark):
-    table = documents(spark, [*odd_texts(), *[(100 + i, prose(i, 300)) for i in range(20)]])
+def test_mixed_documents_are_whole(spark):
+    texts = [*odd_texts(), *[(100 + i, prose(i, 300)) for i in range(20)]]
+    table = documents(spark, texts)
     mixed = mixing.mixed_documents(table)
     assert mixed.columns == table.columns
-    total = sum(r.taken for r in mixing.words_taken(table).collect())
-    assert sum(len(words_of(r.text)) for r in mixed.collect()) == total
+    rows = mixed.collect()
+    assert {(r.doc_id, r.text) for r in rows} <= set(texts)
+    mixed_words = sum(len(words_of(r.text)) for r in rows)
+    taken = sum(r.taken for r in mixing.words_taken(table).collect())
+    # Only the documents at which sources stop are rounded, to all or nothing.
+    longest = defaultdict(int)
+    for r in table.collect():
+        longest[r.source] = max(longest[r.source], len(words_of(r.text)))
+    assert abs(mixed_words - taken) <= sum(longest.values()) / 2
     assert mixing.words_taken(documents(spark, [])).count() == 0
     assert mixing.mixed_documents(documents(spark, [(1, None)])).count() == 0
 
@@ -167,6 +175,21 @@ def test_token_files_round_trip(spark, monkeypatch):
     assert sorted(map(tuple, token_files.read_token_files(files).collect()), key=lambda r: r[1]) == expected
     assert token_files.tokenized_documents(documents(spark, []), path).count() == 0
 
+    stream = [library.encode(t or "", add_special_tokens=False).ids + [0]
+              for _, t in sorted(texts, key=lambda x: (x[0] is not None, x[0] or 0, x[1] or ""))]
+    stream, place = np.concatenate(stream), 0
+    for r in files.orderBy("part").collect():
+        file, n = token_files.open_sequences(r.path.removeprefix("file://")), -(-r.n_ids // token_files.SEQUENCE_IDS)
+        for i in reversed(range(n)):
+            ids, mask = token_files.read_sequence(file, i)
+            start = place + i * token_files.SEQUENCE_IDS
+            here = stream[start:min(start + token_files.SEQUENCE_IDS, place + r.n_ids)]
+            assert (ids[:len(here)] == here).all() and mask.true_count == len(here)
+        with pytest.raises(IndexError):
+            token_files.read_sequence(file, n)
+        place += r.n_ids
+    assert place == len(stream)
+
 
 def test_conversations_round_trip(spark):
     r = random.Random(6)
