@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from spokewise.functions.audit import stamp_audit_times as stamp_times
 from spokewise.operators import fines, fleet, histories as hist, integrity
-from spokewise.plans import activity, catalog, load, quarantine, report
+from spokewise.plans import activity, catalog, load, movements, quarantine, report
 from spokewise.schema import BIKE_SOURCE_NAMES
 from spokewise.session import scratch_path, stored
 from spokewise.sources.tables import (append_rows, load_tables, read_path, read_table, table_with_loads,
@@ -478,3 +478,36 @@ def student_fines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def monthly_station_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rentals, students, bikes and fines of each station and month."""
     return activity.monthly_station_report(**load_tables(spark, tables_dir, "histories", "stations", "payments"))
+
+
+# ---------------------------------------------------------------- movements
+
+def bike_utilisation(spark: SparkSession, tables_dir: str, now: dt.datetime = LOAD_TIME) -> DataFrame:
+    """Hours each bike was lent per month."""
+    return movements.bike_utilisation(**load_tables(spark, tables_dir, "bikes", "histories"), now=now)
+
+
+def station_peak_demand(spark: SparkSession, tables_dir: str, now: dt.datetime = LOAD_TIME) -> DataFrame:
+    """The most bikes each station had out at one moment of each month."""
+    return movements.station_peak_demand(read_table(spark, tables_dir, "histories"), now)
+
+
+def bike_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often bikes lent at one station were next lent at another."""
+    return movements.bike_transfers(read_table(spark, tables_dir, "histories"))
+
+
+def student_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Students of each first month who rent in later months."""
+    return movements.student_retention(read_table(spark, tables_dir, "histories"))
+
+
+def refresh_bike_status(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Brings bikes' statuses up to date with their latest rentals and writes the bikes as a new snapshot."""
+    target = target_dir or scratch_path(spark, "refresh-bike-status")
+    return movements.refresh_bike_status(**load_tables(spark, tables_dir, "bikes", "histories", "bike_status"), target_dir=target)
+
+
+def misassigned_fines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fines that no student or several students are charged for."""
+    return movements.misassigned_fines(**load_tables(spark, tables_dir, "payments", "histories"))

@@ -7,7 +7,7 @@ import pytest
 from spokewise import jobs
 from spokewise.functions import audit
 from spokewise.operators import cascade, entity, fines, fleet, hierarchy, histories, integrity
-from spokewise.plans import activity, catalog, quarantine, report
+from spokewise.plans import activity, catalog, movements, quarantine, report
 from spokewise.sources import tables
 from tests.helpers import duck_for, rows_of, sql_rows
 
@@ -65,6 +65,12 @@ CASES = {
     "unrecorded_returns": (jobs.unrecorded_returns, activity.UNRECORDED_RETURNS_SQL),
     "student_fines": (jobs.student_fines, activity.STUDENT_FINES_SQL),
     "monthly_station_report": (jobs.monthly_station_report, activity.MONTHLY_STATION_REPORT_SQL),
+    "bike_utilisation": (jobs.bike_utilisation, movements.BIKE_UTILISATION_SQL),
+    "station_peak_demand": (jobs.station_peak_demand, movements.STATION_PEAK_DEMAND_SQL),
+    "bike_transfers": (jobs.bike_transfers, movements.BIKE_TRANSFERS_SQL),
+    "student_retention": (jobs.student_retention, movements.STUDENT_RETENTION_SQL),
+    "refresh_bike_status": (jobs.refresh_bike_status, movements.REFRESH_BIKE_STATUS_SQL),
+    "misassigned_fines": (jobs.misassigned_fines, movements.MISASSIGNED_FINES_SQL),
     "payment_tree": (jobs.payment_tree, hierarchy.PAYMENT_TREE_SQL),
     "deep_fine_rollup": (jobs.deep_fine_rollup, hierarchy.DEEP_FINE_ROLLUP_SQL),
     "find_payment_cycles": (jobs.find_payment_cycles, hierarchy.FIND_PAYMENT_CYCLES_SQL),
