@@ -9,7 +9,7 @@ ids repeated inside the file, ids already stored), so they are checked for all
 files at once, set-based.  One rule depends on order: a file is also rejected
 when one of its ids was loaded by an *earlier accepted* file.  Instead of one
 Spark job per file, :func:`decide_files` settles that rule with a short loop
-over the (small) set of ids that occur in more than one file: each step, a
+over the (small) set of pairs of files that share an id: each step, a
 file whose shared ids are all first claimed by itself is accepted, and a file
 sharing an id with an earlier accepted file is rejected.  Several steps run
 between two writes, and settled files and ids leave the working set.
@@ -49,8 +49,8 @@ def _decide_step(claims: DataFrame) -> DataFrame:
     """One step over ``claims`` (batch_id, id, status): files A(ccepted), R(ejected) or U(ndecided).
 
     An undecided file is rejected if an earlier accepted file has one of its ids, and
-    accepted if no earlier file that may still load has any of them.  The windows hold one
-    file's shared ids or one id's files, both small.
+    accepted if no earlier file that may still load has any of them.  The windows hold the files that
+    share ids with one file.
     """
     by_id, by_file = Window.partitionBy("id"), Window.partitionBy("batch_id")
     status, batch = F.col("status"), F.col("batch_id")
@@ -63,6 +63,18 @@ def _decide_step(claims: DataFrame) -> DataFrame:
                     .when(F.col("__first"), "A").otherwise("U").alias("status")))
 
 
+def _file_pairs(shared: DataFrame) -> DataFrame:
+    """Claims on one id for each two files that share any of ``shared`` (batch_id, id).
+
+    However many ids two files share, one is enough to tell that they exclude each other.  A huge file
+    that is delivered twice thus takes two rows, and its ids are compared in as many tasks as they fill.
+    """
+    pairs = (shared.withColumnRenamed("batch_id", "first").join(shared.withColumnRenamed("batch_id", "second"), "id")
+             .where(F.col("first") < F.col("second")).select("first", "second").distinct())
+    return pairs.select(F.explode(F.array("first", "second")).alias("batch_id"),
+                        F.concat_ws("-", "first", "second").alias("id"), F.lit("U").alias("status"))
+
+
 def decide_files(files: DataFrame, rejected: DataFrame, ids: DataFrame) -> DataFrame:
     """(batch_id, accepted) for every file, applying files in ascending order.
 
@@ -74,7 +86,7 @@ def decide_files(files: DataFrame, rejected: DataFrame, ids: DataFrame) -> DataF
     rejected = rejected.select("batch_id").distinct()
     open_ids = ids.join(rejected, "batch_id", "left_anti")
     shared = open_ids.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("id")
-    claims = _keep(open_ids.join(shared, "id", "left_semi").select("batch_id", "id", F.lit("U").alias("status")))
+    claims = _keep(_file_pairs(open_ids.join(shared, "id", "left_semi")))
     late = [rejected]
     while not claims.isEmpty():
         for _ in range(STEPS_PER_WRITE):

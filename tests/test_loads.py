@@ -126,3 +126,15 @@ def test_long_chains_of_files_take_few_writes(spark, monkeypatch):
         loaded |= own if expected[b] else set()
     assert got == expected
     assert len(written) <= 10
+
+
+def test_a_large_file_delivered_twice_is_settled_by_two_rows(spark, monkeypatch):
+    kept = []
+    plain = load._keep
+    monkeypatch.setattr(load, "_keep", lambda df: kept.append(plain(df)) or kept[-1])
+    ids = spark.range(20_000).selectExpr("CAST(id AS STRING) AS id")
+    files = spark.createDataFrame([(1,), (2,), (3,)], "batch_id bigint")
+    claims = files.where("batch_id < 3").crossJoin(ids).unionByName(spark.createDataFrame([(3, "other")], "batch_id bigint, id string"))
+    got = load.decide_files(files, files.where("false"), claims)
+    assert sorted(map(tuple, got.collect())) == [(1, True), (2, False), (3, True)]
+    assert kept[0].count() == 2
