@@ -23,7 +23,9 @@ LOOKS_LIKE = {
     "ν": "v", "ο": "o", "ρ": "p", "τ": "t", "υ": "u", "χ": "x",
     "0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s",
 }
-GAPS = "\t\n\x0b\f\r!\"#%&'()*+,-./:;<=>?[\\]^_`{|}~"
+# All other signs up to the Latin letters, typographic signs and spaces, and those of East Asian texts.
+GAPS = "".join(c for c in map(chr, [*range(9, 192), *range(0x2000, 0x200B), *range(0x2010, 0x2060), *range(0x3000, 0x3040)])
+               if not c.isalnum() and c != " " and c not in LOOKS_LIKE)
 
 MIN_CHARS, MAX_CHARS = 3, 10    # of a lexicon entry
 MIN_USES = 8                    # words of toxic training texts that begin with it
