@@ -19,8 +19,8 @@ from spokewise.operators import fines, fleet, histories as hist, integrity
 from spokewise.plans import activity, catalog, load, movements, quarantine, report
 from spokewise.schema import BIKE_SOURCE_NAMES
 from spokewise.session import scratch_path, stored
-from spokewise.sources.tables import (append_rows, load_tables, read_path, read_table, table_with_loads,
-                                      write_snapshot)
+from spokewise.sources.tables import (RETURN_MONTH, append_rows, load_tables, read_path, read_table, table_with_loads,
+                                      write_by_return_month, write_snapshot)
 
 RENTAL_TABLES = ("stations", "bike_status", "bikes", "payments", "histories")
 REPORT_TABLES = ("histories", "bikes", "bike_status", "stations", "payments")
@@ -441,6 +441,16 @@ def merge_histories(spark: SparkSession, tables_dir: str, target_dir: str | None
     return read_path(spark, "histories", path)
 
 
+def store_histories_by_month(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Stores the rental table by month of return, so that searches for a period read its months only.
+
+    Returns the number of rentals of each month, open ones under no month.
+    """
+    target = target_dir or scratch_path(spark, "histories-by-month")
+    path = write_by_return_month(read_table(spark, tables_dir, "histories"), f"{target}/histories.parquet")
+    return read_path(spark, "histories", path).groupBy(RETURN_MONTH).agg(F.count("*").alias("rentals"))
+
+
 def nest_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every rental with its bike, status, fine and station as nested, possibly NULL, structs."""
     return report.nest_history(**_report_tables(spark, tables_dir))

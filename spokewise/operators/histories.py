@@ -14,6 +14,7 @@ falls back to a shuffle join otherwise, so no hint is forced here.
 from __future__ import annotations
 
 import datetime as dt
+import operator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from spokewise.functions.audit import ntz_literal
 from spokewise.functions.patterns import like
 from spokewise.operators.fines import FINE_TOTALS_SQL, fine_totals
 from spokewise.operators.joins import left_join_nullable
+from spokewise.sources.tables import RETURN_MONTH
 
 
 def histories_with_bike(histories: DataFrame, bikes: DataFrame) -> DataFrame:
@@ -75,16 +77,30 @@ def histories_by_station(histories: DataFrame, stations: DataFrame, station: str
             .select("history_id", "station_id", "station_name"))
 
 
+def returned_within(histories: DataFrame, return_from: dt.datetime | None = None,
+                    return_to: dt.datetime | None = None) -> DataFrame:
+    """Rentals returned within the bounds, both inclusive; a missing bound excludes nothing.
+
+    Where the table is stored by month of return, only the months within the bounds are read.
+    """
+    for bound, compare in ((return_from, operator.ge), (return_to, operator.le)):
+        if bound is None:
+            continue
+        time = ntz_literal(bound)
+        histories = histories.where(compare(F.col("return_date"), time))
+        if RETURN_MONTH in histories.columns:
+            histories = histories.where(compare(F.col(RETURN_MONTH), F.trunc(time.cast("date"), "month")))
+    return histories
+
+
 def histories_returned_from(histories: DataFrame, return_from: dt.datetime) -> DataFrame:
     """Rentals returned at or after ``return_from`` (open rentals excluded)."""
-    return (histories.where(F.col("return_date") >= ntz_literal(return_from))
-            .select(F.col("id").alias("history_id"), "return_date"))
+    return returned_within(histories, return_from=return_from).select(F.col("id").alias("history_id"), "return_date")
 
 
 def histories_returned_to(histories: DataFrame, return_to: dt.datetime) -> DataFrame:
     """Rentals returned at or before ``return_to`` (open rentals excluded)."""
-    return (histories.where(F.col("return_date") <= ntz_literal(return_to))
-            .select(F.col("id").alias("history_id"), "return_date"))
+    return returned_within(histories, return_to=return_to).select(F.col("id").alias("history_id"), "return_date")
 
 
 HISTORIES_WITH_BIKE_SQL = """

@@ -99,16 +99,6 @@ def remaining_statuses(bike_status: DataFrame, outcome: DataFrame) -> DataFrame:
     return bike_status.join(gone, "id", "left_anti")
 
 
-def create_tables(spark: SparkSession, database: str, location: str, tables: dict[str, DataFrame]) -> list[str]:
-    """Create the five rental tables as managed Parquet tables, parents first."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
-    made = []
-    for name in CREATE_ORDER:
-        tables[name].write.format("parquet").mode("errorifexists").saveAsTable(f"`{database}`.`{name}`")
-        made.append(name)
-    return made
-
-
 def register_tables(spark: SparkSession, database: str, location: str, tables_dir: str) -> None:
     """Put the five stored tables into the catalog where they lie, parents first; copies nothing."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")

@@ -56,7 +56,7 @@ def bike_utilisation(bikes: DataFrame, histories: DataFrame, now: dt.datetime) -
     """
     lent = (_new_time(lent_by_month(histories, now), "bike_id", "month")
             .groupBy("bike_id", "month").agg(F.sum(F.col("end") - F.col("start")).alias("time")))
-    microseconds = sum((F.extract(F.lit(unit), "time") * n).cast("bigint") for unit, n in (
+    microseconds = sum((F.extract(F.lit(unit), "time").cast("decimal(12,6)") * n).cast("bigint") for unit, n in (
         ("DAY", 86_400_000_000), ("HOUR", 3_600_000_000), ("MINUTE", 60_000_000), ("SECOND", 1_000_000)))
     return (bikes.select(F.col("id").alias("bike_id")).join(lent, "bike_id", "left")
             .select("bike_id", "month", F.coalesce(microseconds / 3.6e9, F.lit(0.0)).alias("hours")))

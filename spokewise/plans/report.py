@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.functions.paging import check_page, take_page
-from spokewise.functions.audit import ntz_literal
 from spokewise.functions.patterns import like
 from spokewise.operators.fines import FINE_TOTALS_SQL, fine_totals
+from spokewise.operators.histories import returned_within
 from spokewise.operators.joins import left_join_nullable
 from spokewise.session import stored
 
@@ -41,12 +41,9 @@ def history_report(histories: DataFrame, bikes: DataFrame, bike_status: DataFram
     Optional filters: ``lot_no`` and ``station`` are SQL LIKE patterns (case ignored
     unless ``case_sensitive``); ``return_from``/``return_to`` are inclusive bounds.
     """
-    h = histories.select(F.col("id").alias("history_id"), "student_id", "borrow_date",
-                         "return_date", "bike_id", "status_id", "station_id", "payment_id")
-    if return_from is not None:
-        h = h.where(F.col("return_date") >= ntz_literal(return_from))
-    if return_to is not None:
-        h = h.where(F.col("return_date") <= ntz_literal(return_to))
+    h = returned_within(histories, return_from, return_to).select(
+        F.col("id").alias("history_id"), "student_id", "borrow_date", "return_date", "bike_id", "status_id",
+        "station_id", "payment_id")
 
     b = bikes.select(F.col("id").alias("bike_id"), "lot_no", "license_plate")
     s = bike_status.select(F.col("id").alias("status_id"), F.col("name").alias("status_name"))
@@ -86,12 +83,9 @@ def search_histories(histories: DataFrame, bikes: DataFrame, bike_status: DataFr
                                 return_to=return_to, case_sensitive=case_sensitive)
         return take_page(report, "history_id", page, page_size)
 
-    h = histories.select(F.col("id").alias("history_id"), "student_id", "borrow_date",
-                         "return_date", "bike_id", "status_id", "station_id", "payment_id")
-    if return_from is not None:
-        h = h.where(F.col("return_date") >= ntz_literal(return_from))
-    if return_to is not None:
-        h = h.where(F.col("return_date") <= ntz_literal(return_to))
+    h = returned_within(histories, return_from, return_to).select(
+        F.col("id").alias("history_id"), "student_id", "borrow_date", "return_date", "bike_id", "status_id",
+        "station_id", "payment_id")
     b = bikes.select(F.col("id").alias("bike_id"), "lot_no", "license_plate")
     st = stations.select(F.col("id").alias("station_id"), F.col("name").alias("station_name"))
     if station is not None:

@@ -9,9 +9,12 @@ into the Parquet scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spokewise.schema import schema_of
 
+RETURN_MONTH = "return_month"
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -50,6 +53,19 @@ def write_snapshot(df: DataFrame, path: str) -> str:
     return path
 
 
+def write_by_return_month(histories: DataFrame, path: str) -> str:
+    """Write the rental table with one folder for each month of return, and one for open rentals.
+
+    :func:`read_table` reads it like any other; the month is then one more column, by which searches
+    for a time of return skip all other months.  Adaptive execution sizes the files: it splits
+    large months and puts small ones together.
+    """
+    month = F.trunc(F.col("return_date").cast("date"), "month")
+    (histories.withColumn(RETURN_MONTH, month).hint("rebalance", RETURN_MONTH)
+     .write.mode("errorifexists").partitionBy(RETURN_MONTH).parquet(path))
+    return path
+
+
 def append_rows(df: DataFrame, path: str) -> str:
     """Append rows to a table location as new part files."""
     df.write.mode("append").parquet(path)
@@ -58,3 +74,7 @@ def append_rows(df: DataFrame, path: str) -> str:
 
 # Reference SQL (DuckDB): the stored rental table, every column as stored.
 SCAN_TABLE_SQL = "SELECT * FROM histories"
+
+RETURN_MONTHS_SQL = """
+SELECT CAST(date_trunc('month', return_date) AS DATE) AS return_month, count(*) AS rentals FROM histories GROUP BY ALL
+"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import contextlib
+import datetime as dt
 import io
 import re
 
@@ -13,8 +14,11 @@ from pyspark.sql import functions as F
 
 from spokewise import jobs
 from spokewise.functions.patterns import like
-from spokewise.sources.jdbc import custom_schema
+from spokewise.operators.histories import returned_within
 from spokewise.schema import HISTORIES
+from spokewise.sources.jdbc import custom_schema
+from spokewise.sources.tables import read_table
+from tests.helpers import scratch_dir
 
 PLAIN_JOBS = ["fine_rollup", "fine_totals", "history_report", "search_histories", "page_histories",
               "histories_with_fine", "check_foreign_keys", "check_lengths", "integrity_audit",
@@ -45,6 +49,18 @@ def test_date_bounds_and_columns_reach_the_scan(spark, sf_small):
     assert schemas and "remark" not in schemas[0], "the rental scan reads columns it does not need"
 
 
+def test_searches_read_only_the_months_asked_for(spark, sf_small):
+    target = scratch_dir()
+    jobs.store_histories_by_month(spark, sf_small, target_dir=target)
+    by_month, plain = read_table(spark, target, "histories"), read_table(spark, sf_small, "histories")
+    assert by_month.where("return_date IS NULL").count() == plain.where("return_date IS NULL").count() > 0
+    bounds = dt.datetime(2025, 3, 31, 12), dt.datetime(2025, 5, 1)
+    found = returned_within(by_month, *bounds)
+    filters = next(line for line in plan_text(found).splitlines() if "PartitionFilters" in line)
+    assert "return_month" in filters and "2025-03-01" in filters and "2025-05-01" in filters
+    assert sorted(found.select(*plain.columns).collect(), key=repr) == sorted(returned_within(plain, *bounds).collect(), key=repr) != []
+
+
 def test_report_keeps_one_row_per_rental(spark, sf_small):
     report = jobs.history_report(spark, sf_small)
     assert report.count() == jobs.scan_table(spark, sf_small).count()
