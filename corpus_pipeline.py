@@ -25,22 +25,27 @@ from spokewise.llm.toxicity import without_toxic
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Documents not predicted toxic.  Empty texts and rows without a doc_id stay; without labels all do."""
     return without_toxic(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """The document with the smallest doc_id of each class.  Texts without words, and all rows with that doc_id, stay."""
     return without_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Documents without any benchmark item.  Rows without a doc_id stay; missing items are ignored."""
     return without_benchmark_items(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Whole documents, each as often as the mix takes it.  Texts without words are never taken."""
     return mixed_documents(docs)
 
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Place and checksum of every document in the token files.  Repeated documents are written each."""
     return tokenized_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
