@@ -89,8 +89,8 @@ def _sign(depth: int):
                 texts.append(int(_mixed(s).sum(dtype=np.uint64).view(np.int64)) if len(s) else None)
                 keys.append(prefixes(s) if len(s) else np.zeros(0, np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(texts, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
-                ["doc_id", "text_no", "keys"])
+                [batch.column("doc_id"), batch.column("text_hash"), pa.array(texts, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
+                ["doc_id", "text_hash", "text_no", "keys"])
 
     return sign
 
@@ -186,27 +186,29 @@ def _with_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def find_links(documents: DataFrame, depth: int) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Matches texts on label prefixes of ``depth`` values and compares all that meet.
 
-    Returns the documents (doc_id, text_no), the texts (text_no, copies, first_doc) and, for
-    texts with links, text_no, linked, expected and joined, in one row per tile.
+    Returns the documents (doc_id, text_hash, text_no), the texts (text_no, copies, first) and, for
+    texts with links, text_no, linked, expected and joined, in one row per tile.  ``first`` names the
+    row with the smallest doc_id; rows without one come last.
     """
-    hashed = documents.select("doc_id", word_hashes(F.col("text")).alias("words"))
-    signed = stored(hashed.mapInArrow(_sign(depth), "doc_id long, text_no long, keys array<long>"), "signatures")
+    hashed = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), word_hashes(F.col("text")).alias("words"))
+    signed = stored(hashed.mapInArrow(_sign(depth), "doc_id long, text_hash long, text_no long, keys array<long>"), "signatures")
+    row = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_hash")
     texts = stored(signed.where("text_no IS NOT NULL").groupBy("text_no").agg(
-        F.count("*").alias("copies"), F.min("doc_id").alias("first_doc"), F.first("keys").alias("keys")), "texts")
+        F.count("*").alias("copies"), F.min(row).alias("first"), F.first("keys").alias("keys")), "texts")
 
     members = texts.select("text_no", F.explode("keys").alias("key"))
     buckets = members.groupBy("key").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("text_no")).alias("who")).where("n > 1")
     # The same texts often meet in several trees; one of these buckets is enough.
     buckets = buckets.groupBy("who", "n").agg(F.min("key").alias("key"))
     met = members.join(buckets, "key").groupBy("text_no").agg(F.collect_list(F.struct("key", "n")).alias("buckets"))
-    wanted = stored(met.join(texts.drop("keys"), "text_no"), "candidates")
+    wanted = stored(met.join(texts.drop("keys"), "text_no")
+                    .withColumn("row_id", F.coalesce("first.doc_id", "first.text_hash")).drop("first"), "candidates")
 
     # Most texts meet no other.  A hash of the id keeps them out of the shuffle.
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(ID_PLACES))
-    places = wanted.select(F.col("first_doc").alias("doc_id")).select(place.alias("place")).distinct()
-    sets = (documents.select("doc_id", "text", place.alias("place")).join(F.broadcast(places), "place", "left_semi")
-            .select("doc_id", "text")
-            .join(wanted.withColumnRenamed("first_doc", "doc_id"), "doc_id")
+    place = F.pmod(F.xxhash64("row_id"), F.lit(ID_PLACES)).alias("place")
+    sets = (documents.select(F.coalesce("doc_id", F.xxhash64("text")).alias("row_id"), "text").select("*", place)
+            .join(F.broadcast(wanted.select(place).distinct()), "place", "left_semi")
+            .join(wanted, "row_id")
             .select("text_no", "copies", "buckets", word_hashes(F.col("text")).alias("words"))
             .mapInArrow(_with_shingles, "text_no long, copies long, buckets array<struct<key: long, n: long>>, shingles binary")
             .dropDuplicates(["text_no"]))
@@ -219,17 +221,11 @@ def find_links(documents: DataFrame, depth: int) -> tuple[DataFrame, DataFrame,
                      F.col("buckets.key").alias("keys"), "shingles"))
     links = (tiles.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
              .mapInArrow(_compare(depth), "text_no long, linked long, expected double, joined long"))
-    return signed.select("doc_id", "text_no"), texts.drop("keys"), stored(links, "links")
+    return signed.drop("keys"), texts.drop("keys"), stored(links, "links")
 
 
-def near_duplicates(documents: DataFrame) -> DataFrame:
-    """doc_id, class_id and n_links of every document (doc_id, text; other columns are ignored).
-
-    class_id is the smallest doc_id that a chain of links leads to, and n_links the number of
-    other documents with a similarity of at least 0.8.  Words are separated by ASCII white
-    space.  A text of fewer than five words is one shingle.  A text without words is linked
-    to nothing.  Repeated rows are copies of each other.
-    """
+def _classified(documents: DataFrame) -> DataFrame:
+    """doc_id, text_hash and n_links of every document, and the first row of its class (NULL without words)."""
     for depth in range(LABEL_VALUES, 0, -1):
         rows, texts, links = find_links(documents, depth)
         found, expected = links.agg(F.sum("linked"), F.sum("expected")).first()
@@ -239,16 +235,39 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     counts = links.groupBy("text_no").agg(F.sum("linked").alias("linked"))
     described = stored(texts.join(counts, "text_no", "left")
                        .join(groups.withColumnRenamed("node", "text_no"), "text_no", "left")
-                       .select("text_no", "first_doc", F.coalesce("component", "text_no").alias("component"),
+                       .select("text_no", "first", F.coalesce("component", "text_no").alias("component"),
                                (F.col("copies") - 1 + F.coalesce("linked", F.lit(0))).alias("n_links")), "linked-texts")
-    classes = described.groupBy("component").agg(F.min("first_doc").alias("class_id"))
+    classes = described.groupBy("component").agg(F.min("first").alias("class_first"))
     return (rows.join(described.join(classes, "component"), "text_no", "left")
-            .select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"),
-                    F.coalesce("n_links", F.lit(0)).alias("n_links")))
+            .select("doc_id", "text_hash", "class_first", F.coalesce("n_links", F.lit(0)).alias("n_links")))
+
+
+def near_duplicates(documents: DataFrame) -> DataFrame:
+    """doc_id, class_id and n_links of every document (doc_id, text; other columns are ignored).
+
+    class_id is the smallest doc_id that a chain of links leads to, and n_links the number of
+    other documents with a similarity of at least 0.8.  Words are separated by ASCII white
+    space.  A text of fewer than five words is one shingle.  A text without words is linked
+    to nothing.  Repeated rows are copies of each other.  Rows without a doc_id are linked like all
+    others; a class of such rows only has no class_id.
+    """
+    return _classified(documents).select("doc_id", F.coalesce("class_first.doc_id", "doc_id").alias("class_id"), "n_links")
 
 
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
-    """The documents with one of each class, the one with the smallest doc_id."""
-    extra = near_duplicates(documents).where("doc_id <> class_id").select("doc_id").distinct()
-    kept = documents.join(extra, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in documents.columns])
-    return kept
+    """The documents with one row of each class, the one with the smallest doc_id.
+
+    Of repeated rows, one stays.  A row without a doc_id stays only if its whole class has none.
+    Texts without words all stay.
+    """
+    first = F.col("class_first")
+    marked = (_classified(documents).where(first.isNotNull())
+              .select("doc_id", "text_hash", (first["doc_id"].eqNullSafe(F.col("doc_id"))
+                                              & (first["text_hash"] == F.col("text_hash"))).alias("is_first"))
+              .groupBy("doc_id", "text_hash").agg(F.count("*").alias("n"), F.min("is_first").alias("is_first")))
+    others = stored(marked.where("NOT is_first OR n > 1"), "other-rows")
+    same_row = F.expr("d.doc_id <=> o.doc_id AND xxhash64(d.text) = o.text_hash")
+    rows = documents.alias("d")
+    # Repeated first rows are rare, so they alone are grouped.
+    repeated = rows.join(others.where("is_first").alias("o"), same_row, "left_semi").dropDuplicates(["doc_id", "text"])
+    return rows.join(others.alias("o"), same_row, "left_anti").union(repeated)

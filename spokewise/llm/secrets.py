@@ -2,15 +2,17 @@
 
 Passwords and keys of no known format give themselves away by not compressing.  Every value near a
 sensitive word is a candidate.  Its novelty is the number of bytes that it adds to the compressed
-text around it, when the compressor already knows that text and the words that are common
-near sensitive words anywhere in the corpus.  A value that hardly compresses is reported.  Secrets
-and other possible values are taken out of the text around it and of the common words: a value would
-compress against its own copies.
+text around it, when the compressor already knows that text and the words and parts of identifiers
+that are common near sensitive words anywhere in the corpus.  A value that hardly compresses is
+reported.  Secrets and other possible values are taken out of the text around it and of the common
+words: a value would compress against its own copies.  Of an identifier such as readTokenFromHeader, the
+dictionary gets the words that it is made of.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from hashlib import sha256
 
@@ -29,7 +31,9 @@ MIN_ASSIGNED, MIN_ACCESS = 8, 16
 SENSITIVE = ("password", "passwd", "secret", "token", "apikey", "api_key", "api-key", "credential",
              "private key", "bearer", "passphrase")
 _SENSITIVE = re.compile("|".join(SENSITIVE), re.I | re.A)
-VALUE = re.compile(r"[A-Za-z0-9+/_=-]{12,}")
+MIN_VALUE = 12
+VALUE = re.compile(rf"[A-Za-z0-9+/_=-]{{{MIN_VALUE},}}")
+PART = re.compile(r"[A-Z]?[a-z]{3,}|[A-Z]{4,}")             # a word within an identifier
 REACH = 60                      # characters behind a sensitive word in which a value may begin
 AROUND = 200                    # characters on each side that the compressor sees
 DICTIONARY_WORDS = 4_000
@@ -54,32 +58,55 @@ def mixed(value: str) -> bool:
     return sum(bool(re.search(c, value[1:])) for c in ("[a-z]", "[A-Z]", "[0-9]")) > 1
 
 
-def without_values(text: str, known: list[tuple[int, int, int]]) -> str:
+def covered(known: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
+    """The stretches of text that the known secrets cover, in order and without overlaps."""
+    stretches: list[tuple[int, int]] = []
+    for start, _, stop in known:
+        if stretches and start <= stretches[-1][1]:
+            stretches[-1] = (stretches[-1][0], max(stop, stretches[-1][1]))
+        else:
+            stretches.append((start, stop))
+    return stretches
+
+
+def without_values(text: str, secret: list[tuple[int, int]]) -> str:
     """The text with blanks for the known secrets and for all that would be a candidate near a sensitive word."""
     text = VALUE.sub(lambda m: " " * len(m[0]) if mixed(m[0]) else m[0], text)
     parts, at = [], 0
-    for start, _, stop in known:
-        if stop > at:
-            parts += [text[at:max(start, at)], " " * (stop - max(start, at))]
-            at = stop
+    for start, stop in secret:
+        parts += [text[at:start], " " * (stop - start)]
+        at = stop
     return "".join(parts) + text[at:]
 
 
 def candidates(text: str, known: list[tuple[int, int, int]]) -> list[dict]:
-    """Values of mixed characters near sensitive words, outside the known secrets."""
-    low, found, plain = text.lower(), {}, None
+    """Values of mixed characters near sensitive words, outside the known secrets.
+
+    A value is looked at once, however many sensitive words stand before it or in it, so
+    the time grows with the length of the text.
+    """
+    low, found, plain, at = text.lower(), [], None, 0
     if not any(word in low for word in SENSITIVE):
         return []
+    secret = covered(known)
     for word in _SENSITIVE.finditer(text):
-        for m in VALUE.finditer(text, word.end()):
-            if m.start() > word.end() + REACH:
-                break
-            if mixed(m[0]) and not any(start < m.end() and m.start() < stop for start, _, stop in known):
-                plain = plain or without_values(text, known)
-                found[m.start()] = {"start": m.start(), "stop": m.end(), "value": m[0],
-                                    "before": plain[max(0, m.start() - AROUND):m.start()],
-                                    "after": plain[m.end():m.end() + AROUND]}
-    return list(found.values())
+        at = max(at, word.end())
+        while m := VALUE.search(text, at, max(at, word.end() + REACH + MIN_VALUE)):
+            m = VALUE.match(text, m.start())
+            at = m.end()
+            before = bisect_right(secret, (m.end() - 1, len(text))) - 1     # the last secret that starts within or before it
+            if mixed(m[0]) and (before < 0 or secret[before][1] <= m.start()):
+                plain = plain or without_values(text, secret)
+                found.append({"start": m.start(), "stop": m.end(), "value": m[0],
+                              "before": plain[max(0, m.start() - AROUND):m.start()],
+                              "after": plain[m.end():m.end() + AROUND]})
+    return found
+
+
+def dictionary_words(found: list[dict]) -> list[str]:
+    """The different words around a text's candidates, and those that the candidates are made of."""
+    words = {w for c in found for w in (c["before"] + " " + c["after"]).split() if len(w) > 2}
+    return sorted(words.union(*(PART.findall(c["value"]) for c in found)))
 
 
 def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -88,8 +115,7 @@ def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for doc_id, text, text_hash in zip(batch["doc_id"], batch["text"], batch["text_hash"]):
             known = known_formats(text)
             found = candidates(text, known)
-            rows.append((doc_id, text_hash, [f"{start}:{kind}:{stop}" for start, kind, stop in known], found,
-                         sorted({w for c in found for w in (c["before"] + " " + c["after"]).split() if len(w) > 2})))
+            rows.append((doc_id, text_hash, [f"{start}:{kind}:{stop}" for start, kind, stop in known], found, dictionary_words(found)))
         yield pd.DataFrame(rows, columns=["doc_id", "text_hash", "known", "candidates", "words"]).astype({"doc_id": "Int64"})
 
 

@@ -64,13 +64,23 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch, tile):
     assert Counter(rows) == Counter(brute_links(texts))
 
 
-def test_one_document_of_each_class_stays(spark):
-    table = documents(spark, [*odd_texts(), *varied_copies(20)])
-    rows = near_duplicates.near_duplicates(table).collect()
+def test_one_row_of_each_class_stays(spark):
+    lost = [(None, prose(55, 80)), (None, prose(55, 80) + " end"), (None, prose(33, 150)), (3000, prose(34, 60)), (3000, prose(35, 60))]
+    texts = [*odd_texts(), *varied_copies(20), *lost]
+    table = documents(spark, texts)
+    assert Counter(map(tuple, near_duplicates.near_duplicates(table).collect())) == Counter(brute_links(texts))
     kept = near_duplicates.without_near_duplicates(table)
     assert kept.columns == table.columns
-    assert {r.doc_id for r in kept.collect()} == {r.class_id for r in rows}
+    rows = Counter((r.doc_id, r.text) for r in kept.collect())
+    # One of the two rows that lack a doc_id and resemble each other stays, whichever it is.
+    assert sum(rows.pop(t, 0) for t in lost[:2]) == 1
+    leaders = {row for row, (doc_id, class_id, _) in zip(texts, brute_links(texts)) if doc_id == class_id}
+    assert rows == Counter(leaders - set(lost[:2]))
+
+
+def test_near_duplicates_of_no_documents(spark):
     assert near_duplicates.near_duplicates(documents(spark, [])).count() == 0
+    assert near_duplicates.without_near_duplicates(documents(spark, [])).count() == 0
 
 
 def brute_targets(sizes: dict) -> dict:
