@@ -15,7 +15,7 @@ from spokewise.session import stored
 
 # Headers of a 304 answer that describe the body it doesn't have; the stored ones stay.
 BODY_HEADERS = ("content-encoding", "content-length", "content-range", "content-type", "transfer-encoding", "trailer")
-TRACKING = r"(?:utm_\w+|ref|fbclid|gclid)"
+TRACKING = r"(?:utm_\w+|fbclid|gclid)"     # not ref, which selects the content on code hosts
 SPAN_SECONDS = 30 * 86_400      # records of a URL are searched span by span
 
 

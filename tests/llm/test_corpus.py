@@ -235,6 +235,7 @@ def test_revisits_take_the_latest_earlier_response(spark):
             (5, url, day(202), 304, {"etag": '"1"'}, None),
             (6, url, day(203), 304, {"etag": '"2"'}, None),
             (7, "http://other.org", day(5), 304, {"etag": '"1"'}, None),
+            (11, "https://code.org/f?ref=main", day(1), 200, {}, "main"), (12, "https://code.org/f?ref=old", day(2), 304, {}, None),
             (8, None, day(5), 304, None, None), (9, url, None, 304, None, None), (10, url, day(300), 404, None, "gone"),
             (6, url, day(203), 304, {"etag": '"2"'}, None)]
     table = spark.createDataFrame(rows, "record_id long, url string, fetched_at timestamp, status int, "
@@ -243,7 +244,7 @@ def test_revisits_take_the_latest_earlier_response(spark):
     assert sorted((r.record_id, r.outcome, r.response_id, r.payload) for r in got) == [
         (2, "resolved", 1, "first"), (3, "resolved", 1, "first"), (5, "changed", 4, None),
         (6, "resolved", 4, "second"), (6, "resolved", 4, "second"),
-        (7, "no response", None, None), (8, "no response", None, None), (9, "no response", None, None)]
+        (7, "no response", None, None), (8, "no response", None, None), (9, "no response", None, None), (12, "no response", None, None)]
     merged = next(r.headers for r in got if r.record_id == 2)
     assert merged == {"etag": 'W/"1"', "content-length": "9", "x": "new"}
     assert resolve_revisits(table.where("false")).count() == 0
