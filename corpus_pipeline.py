@@ -30,7 +30,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each class.  Texts without words, and all rows with that doc_id, stay."""
+    """The row with the smallest doc_id of each class, once.  Texts without words all stay."""
     return without_near_duplicates(docs)
 
 
