@@ -19,6 +19,7 @@ from spokewise.operators import fines, fleet, histories as hist, integrity
 from spokewise.plans import activity, catalog, load, movements, quarantine, report
 from spokewise.schema import BIKE_SOURCE_NAMES
 from spokewise.session import scratch_path, stored
+from spokewise.sources.id_order import read_ranges, write_in_id_order
 from spokewise.sources.tables import (RETURN_MONTH, append_rows, load_tables, read_path, read_table, table_with_loads,
                                       write_by_return_month, write_snapshot)
 
@@ -451,6 +452,26 @@ def store_histories_by_month(spark: SparkSession, tables_dir: str, target_dir: s
     return read_path(spark, "histories", path).groupBy(RETURN_MONTH).agg(F.count("*").alias("rentals"))
 
 
+def store_histories_in_id_order(spark: SparkSession, tables_dir: str, target_dir: str) -> None:
+    """Stores the rental table in id order in ``target_dir``, with the row counts that deep pages need."""
+    write_in_id_order(read_table(spark, tables_dir, "histories"), target_dir, "histories")
+
+
+def deep_page_histories(spark: SparkSession, tables_dir: str, page: int = 200, page_size: int = 20,
+                        ordered_dir: str | None = None) -> DataFrame:
+    """A late page of the rental report, read from the files that hold it.
+
+    ``ordered_dir`` is where :func:`store_histories_in_id_order` has stored the rentals; without one,
+    they are stored first.
+    """
+    if ordered_dir is None:
+        ordered_dir = scratch_path(spark, "histories-in-id-order")
+        store_histories_in_id_order(spark, tables_dir, ordered_dir)
+    t = _report_tables(spark, tables_dir) | {"histories": read_table(spark, ordered_dir, "histories")}
+    return report.page_in_id_order(**t, id_ranges=read_ranges(spark, ordered_dir, "histories"), page=page,
+                                   page_size=page_size)
+
+
 def nest_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every rental with its bike, status, fine and station as nested, possibly NULL, structs."""
     return report.nest_history(**_report_tables(spark, tables_dir))

@@ -30,7 +30,7 @@ from spokewise.functions.audit import stamp_audit_times
 from spokewise.operators.integrity import batch_violations
 from spokewise.schema import TABLES
 from spokewise.session import stored as write_and_read
-from spokewise.sources.tables import append_rows
+from spokewise.sources.tables import FIND_IDS, append_rows, rows_with_ids
 
 REPORT_SCHEMA = "batch_id bigint, accepted boolean, rows_added bigint"
 
@@ -108,14 +108,14 @@ def _load(batch: DataFrame, table: str, stored: DataFrame, parents: dict[str, Da
           now: dt.datetime, target_path: str | None, violations_path: str | None,
           table_label: str, mode: str = "append") -> DataFrame:
     rows = _keep(batch.distinct())
-    violations = _keep(batch_violations(rows, table, stored, parents))
+    violations = _keep(batch_violations(rows, table, rows_with_ids(stored, rows), parents))
     files = rows.select("batch_id").distinct()
     ids = rows.where(F.col("id").isNotNull()).select("batch_id", "id").distinct()
     decisions = _keep(decide_files(files, violations.select("batch_id"), ids))
     accepted = rows.join(decisions.where("accepted").select("batch_id"), "batch_id", "left_semi")
     to_add = stamp_audit_times(accepted, now).select(*[f.name for f in TABLES[table].schema.fields])
     if target_path:
-        to_add.write.mode(mode).parquet(target_path)
+        to_add.write.mode(mode).options(**FIND_IDS).parquet(target_path)
     if violations_path:
         # ids of files rejected only because an earlier accepted file loaded them
         loaded = (ids.join(decisions.where("accepted").select("batch_id"), "batch_id", "left_semi")
@@ -195,7 +195,7 @@ def merge_histories(batch: DataFrame, histories: DataFrame, bikes: DataFrame, bi
 def _append_one(rows: DataFrame, table: str, stored: DataFrame, parents: dict[str, DataFrame],
                 now: dt.datetime, target_path: str | None) -> tuple[DataFrame, DataFrame]:
     one = rows.withColumn("batch_id", F.lit(0).cast("bigint"))
-    violations = _keep(batch_violations(one, table, stored, parents).drop("batch_id"))
+    violations = _keep(batch_violations(one, table, rows_with_ids(stored, one), parents).drop("batch_id"))
     if not violations.isEmpty():
         return rows.select("id").where(F.lit(False)), violations
     added = stamp_audit_times(one.distinct(), now).select(*[f.name for f in TABLES[table].schema.fields])

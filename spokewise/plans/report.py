@@ -26,6 +26,7 @@ from spokewise.operators.fines import FINE_TOTALS_SQL, fine_totals
 from spokewise.operators.histories import returned_within
 from spokewise.operators.joins import left_join_nullable
 from spokewise.session import stored
+from spokewise.sources.id_order import locate
 
 REPORT_COLUMNS = ("history_id", "student_id", "borrow_date", "return_date", "bike_id", "lot_no",
                   "license_plate", "status_name", "station_name", "payment_id", "total_fine")
@@ -110,6 +111,21 @@ def histories_after(histories: DataFrame, bikes: DataFrame, bike_status: DataFra
     return _complete_page(take_page(h, "history_id", 1, page_size), bikes, bike_status, stations, payments)
 
 
+def page_in_id_order(histories: DataFrame, id_ranges: DataFrame, bikes: DataFrame, bike_status: DataFrame,
+                     stations: DataFrame, payments: DataFrame, *, page: int = 1, page_size: int = 20) -> DataFrame:
+    """One page of the report from rentals stored in id order (``sources/id_order.py``).
+
+    Equals the page that :func:`search_histories` returns without filters, but reads only the files
+    that hold it, however many rows come before.
+    """
+    check_page(page, page_size)
+    condition, skipped = locate(id_ranges, (page - 1) * page_size, page_size)
+    h = histories.where(condition).select(F.col("id").alias("history_id"), "student_id", "borrow_date", "return_date",
+                                          "bike_id", "status_id", "station_id", "payment_id")
+    rows = h.orderBy("history_id").offset(skipped).limit(page_size)
+    return _complete_page(rows, bikes, bike_status, stations, payments)
+
+
 def _complete_page(rows: DataFrame, bikes: DataFrame, bike_status: DataFrame, stations: DataFrame,
                    payments: DataFrame) -> DataFrame:
     """Joins those sides of the report that the page's rows don't have yet."""
@@ -171,6 +187,11 @@ SELECT * FROM ({HISTORY_REPORT_SQL}) WHERE history_id > '80000000-0000-4000-8000
 ORDER BY history_id LIMIT 50
 """
 
+DEEP_PAGE_SQL = f"""
+SELECT * FROM ({HISTORY_REPORT_SQL}) r
+ORDER BY history_id LIMIT 20 OFFSET 3980
+"""
+
 PAGE_HISTORIES_SQL = f"""
 SELECT * FROM ({HISTORY_REPORT_SQL}) r
 ORDER BY history_id LIMIT 50 OFFSET 100

@@ -23,6 +23,8 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+    # Loads look for up to so many arriving ids in the Bloom filters of the stored files.
+    "spark.sql.parquet.pushdown.inFilterThreshold": "1000",
     # Broadcast only sides measured under 1 MB (the status and station dimensions,
     # small request tables); everything larger is shuffled.  Small broadcasts stay
     # cheap however many executors receive them.

@@ -15,6 +15,18 @@ from spokewise.schema import schema_of
 
 RETURN_MONTH = "return_month"
 
+# Write options for a Bloom filter on the ids of each row group.  Searches for a few ids then skip
+# the row groups without them, also where ids are random and every row group spans their whole range.
+# One in 100,000 searches is wrong to find something, so 1,000 ids lead to 1% of the row groups at most.
+# A filter takes about 3 bytes an id; the writer picks its size from ten candidates.
+FIND_IDS = {
+    "parquet.bloom.filter.enabled#id": "true",
+    "parquet.bloom.filter.fpp#id": "0.00001",
+    "parquet.bloom.filter.max.bytes": str(8 * 1024 * 1024),
+    "parquet.bloom.filter.adaptive.enabled": "true",
+    "parquet.bloom.filter.candidates.number#id": "10",
+}
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -49,7 +61,7 @@ def write_snapshot(df: DataFrame, path: str) -> str:
     Parquet tables cannot be updated in place, so jobs that change rows write the
     whole new version elsewhere; reading and overwriting one path is never done.
     """
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").options(**FIND_IDS).parquet(path)
     return path
 
 
@@ -68,10 +80,21 @@ def write_by_return_month(histories: DataFrame, path: str) -> str:
 
 def append_rows(df: DataFrame, path: str) -> str:
     """Append rows to a table location as new part files."""
-    df.write.mode("append").parquet(path)
+    df.write.mode("append").options(**FIND_IDS).parquet(path)
     return path
 
 
+def rows_with_ids(stored: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``stored`` that may have one of ``ids`` (column ``id``); for few ids, only those that do.
+
+    The scan looks for up to ``spark.sql.parquet.pushdown.inFilterThreshold`` ids in each row group's
+    statistics and Bloom filter.  More ids than that are in most row groups anyway, so all rows return.
+    """
+    most = int(stored.sparkSession.conf.get("spark.sql.parquet.pushdown.inFilterThreshold"))
+    few = [row.id for row in ids.where("id IS NOT NULL").select("id").distinct().limit(most + 1).collect()]
+    return stored.where(F.col("id").isin(few)) if len(few) <= most else stored
+
+
 # Reference SQL (DuckDB): the stored rental table, every column as stored.
 SCAN_TABLE_SQL = "SELECT * FROM histories"
 

@@ -65,6 +65,7 @@ CASES = {
     "unrecorded_returns": (jobs.unrecorded_returns, activity.UNRECORDED_RETURNS_SQL),
     "student_fines": (jobs.student_fines, activity.STUDENT_FINES_SQL),
     "monthly_station_report": (jobs.monthly_station_report, activity.MONTHLY_STATION_REPORT_SQL),
+    "deep_page_histories": (jobs.deep_page_histories, report.DEEP_PAGE_SQL),
     "store_histories_by_month": (jobs.store_histories_by_month, tables.RETURN_MONTHS_SQL),
     "bike_utilisation": (jobs.bike_utilisation, movements.BIKE_UTILISATION_SQL),
     "station_peak_demand": (jobs.station_peak_demand, movements.STATION_PEAK_DEMAND_SQL),
